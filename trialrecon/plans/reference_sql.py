@@ -389,3 +389,145 @@ FROM (SELECT team, substring(replace(replace(replace(team, ':', ''), '\\', ''),
       FROM matched_detail GROUP BY team)"""
 )
 
+
+TEAM_DETAIL_EXPORT_SQL = TEAM_DETAIL_COUNTS_SQL
+
+# Raw workbooks ----------------------------------------------------------------
+
+WORKBOOK_SCAN_SQL = """
+SELECT file_id, row_no, col_no, value, kind FROM sheet_cells WHERE sheet_no = 1"""
+
+_EXPANDED = """
+cells1 AS (SELECT file_id, row_no, col_no, value, kind FROM sheet_cells WHERE sheet_no = 1),
+merges1 AS (SELECT * FROM sheet_merges WHERE sheet_no = 1),
+merge_rows AS (
+    SELECT file_id, min_row, min_col, max_col,
+        CAST(unnest(range(min_row, max_row + 1)) AS INTEGER) AS row_no
+    FROM merges1
+),
+merge_cells AS (
+    SELECT file_id, min_row, min_col, row_no,
+        CAST(unnest(range(min_col, max_col + 1)) AS INTEGER) AS col_no
+    FROM merge_rows
+),
+covered AS (
+    SELECT p.file_id, p.row_no, p.col_no, c.value, c.kind
+    FROM merge_cells p
+    LEFT JOIN cells1 c ON c.file_id = p.file_id AND c.row_no = p.min_row AND c.col_no = p.min_col
+),
+expanded AS (
+    SELECT * FROM covered
+    UNION ALL
+    SELECT c.* FROM cells1 c ANTI JOIN covered v USING (file_id, row_no, col_no)
+)"""
+
+MERGED_RANGE_EXPAND_SQL = "WITH " + _EXPANDED + "\nSELECT * FROM expanded"
+
+_PROMOTED = f"""
+headers AS (
+    SELECT file_id, col_no, value AS header FROM expanded
+    WHERE row_no = 1 AND {_trim('value')} <> ''
+),
+last_rows AS (SELECT file_id, max(row_no) AS last_row FROM expanded GROUP BY file_id),
+data_rows AS (
+    SELECT file_id, CAST(unnest(range(2, last_row + 1)) AS INTEGER) AS row_no FROM last_rows
+),
+promoted AS (
+    SELECT r.file_id, r.row_no, h.col_no, h.header, e.value
+    FROM data_rows r
+    JOIN headers h USING (file_id)
+    LEFT JOIN expanded e ON e.file_id = r.file_id AND e.row_no = r.row_no AND e.col_no = h.col_no
+)"""
+
+HEADER_PROMOTE_SQL = "WITH " + _EXPANDED + "," + _PROMOTED + "\nSELECT * FROM promoted"
+
+HEADER_INVENTORY_SQL = (
+    "WITH "
+    + _EXPANDED
+    + f"""
+SELECT header_norm, count(DISTINCT file_id) AS file_count, list_sort(list(DISTINCT value)) AS variants
+FROM (SELECT file_id, value, lower({_trim('value')}) AS header_norm FROM expanded WHERE row_no = 1)
+WHERE header_norm <> ''
+GROUP BY header_norm"""
+)
+
+_CHECK = f"""
+check_files AS (SELECT file_id, kind FROM upload_files WHERE layout = 'cells'),
+required AS (SELECT DISTINCT kind, lower({_trim('header')}) AS name FROM required_headers),
+header_names AS (
+    SELECT file_id, name, count(*) AS cells
+    FROM (SELECT file_id, lower({_trim('value')}) AS name FROM expanded WHERE row_no = 1)
+    WHERE name <> '' GROUP BY ALL
+),
+checked AS (
+    SELECT f.file_id, f.kind,
+        coalesce((SELECT list_sort(list(r.name)) FROM required r
+                  WHERE r.kind = f.kind
+                    AND r.name NOT IN (SELECT name FROM header_names n WHERE n.file_id = f.file_id)),
+                 []::VARCHAR[]) AS missing_headers,
+        coalesce((SELECT list_sort(list(n.name)) FROM header_names n
+                  WHERE n.file_id = f.file_id AND n.cells >= 2), []::VARCHAR[]) AS duplicate_headers,
+        (SELECT count(*) FROM header_names n
+         WHERE n.file_id = f.file_id
+           AND n.name NOT IN (SELECT r.name FROM required r WHERE r.kind = f.kind)) AS extra_headers
+    FROM check_files f
+)"""
+
+REQUIRED_COLUMNS_CHECK_SQL = (
+    "WITH "
+    + _EXPANDED
+    + ","
+    + _CHECK
+    + """
+SELECT file_id, kind, missing_headers, duplicate_headers, extra_headers,
+    len(missing_headers) = 0 AND len(duplicate_headers) = 0 AS passed
+FROM checked"""
+)
+
+TYPED_TASK_CELLS_SQL = (
+    "WITH "
+    + _EXPANDED
+    + ","
+    + _PROMOTED
+    + ","
+    + _CHECK
+    + f"""
+, task_cells AS (
+    SELECT p.file_id, p.row_no, lower({_trim('p.header')}) AS name,
+        regexp_replace(p.value, '^(-?[0-9]+)\\.0+$', '\\1') AS value
+    FROM promoted p
+    WHERE p.file_id IN (SELECT file_id FROM checked
+                        WHERE kind = 'tasks' AND len(missing_headers) = 0 AND len(duplicate_headers) = 0)
+)
+SELECT file_id, row_no,
+    max(value) FILTER (WHERE name = 'title') AS title,
+    max(value) FILTER (WHERE name = 'note') AS note,
+    max(value) FILTER (WHERE name = 'description') AS description,
+    max(value) FILTER (WHERE name = 'tags') AS tags
+FROM task_cells GROUP BY file_id, row_no"""
+)
+
+WORKBOOK_FOLDER_INGEST_SQL = (
+    "WITH "
+    + _EXPANDED
+    + ","
+    + _PROMOTED
+    + ","
+    + _CHECK
+    + f""",
+audit AS (
+    SELECT u.file_id, u.file_name, u.kind,
+        ends_with(lower(u.file_name), '.xlsx') AS accepted_type,
+        u.magic = '504b0304' AS readable,
+        c.missing_headers, c.duplicate_headers
+    FROM upload_files u JOIN checked c USING (file_id)
+    WHERE u.layout = 'cells'
+)
+SELECT file_id, file_name, kind, accepted_type, readable,
+    CASE WHEN readable THEN missing_headers END AS missing_headers,
+    accepted_type AND readable AND len(missing_headers) = 0 AND len(duplicate_headers) = 0 AS passed,
+    CASE WHEN accepted_type AND readable AND len(missing_headers) = 0 AND len(duplicate_headers) = 0
+         THEN (SELECT count(DISTINCT row_no) FROM promoted p WHERE p.file_id = audit.file_id)
+         ELSE 0 END AS data_rows
+FROM audit"""
+)
