@@ -23,20 +23,23 @@ from trialrecon.spec import (
     TASKS_REASON,
 )
 
-# Observation columns as they appear next to the task columns in the detail.
-OBS_DETAIL = [
-    F.col("file_id").alias("obs_file_id"),
-    F.col("row_no").alias("obs_row_no"),
-    F.col("prog_pos").alias("obs_prog_pos"),
-    "model",
-    "unit_id",
-    "warranty_end",
-    "program",
-    "hours",
-    "reported_at",
-    "comment",
-    "defect_hours",
-]
+
+def _obs_detail() -> list:
+    """Observation columns as they appear next to the task columns in the detail."""
+    return [
+        F.col("file_id").alias("obs_file_id"),
+        F.col("row_no").alias("obs_row_no"),
+        F.col("prog_pos").alias("obs_prog_pos"),
+        "model",
+        "unit_id",
+        "warranty_end",
+        "program",
+        "hours",
+        "reported_at",
+        "comment",
+        "defect_hours",
+    ]
+
 
 TASK_DETAIL = [*TASK_KEY, "team", "task", "note", "description"]
 DETAIL_ORDER = [*TASK_KEY, "obs_file_id", "obs_row_no", "obs_prog_pos"]
@@ -54,7 +57,7 @@ def matched_rows(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     on either side at run time (adaptive skew join) and broadcast whichever
     side is small.
     """
-    obs = observations.select(*OBS_DETAIL)
+    obs = observations.select(*_obs_detail())
     return tasks.select(*TASK_DETAIL).join(obs, F.col("task") == F.col("program"), "inner")
 
 

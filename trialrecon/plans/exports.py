@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialrecon.functions.numeric import nan_to_null
 from trialrecon.functions.text import partition_label
 from trialrecon.operators import metrics, normalize, reconcile
 from trialrecon.operators.fill import DEFAULT_BLOCK_ROWS, add_fill_block, fill_down, partition_for_fill
@@ -66,11 +67,19 @@ def formatted_rows(
 
     Every column, comments included, is filled from the last non-null value
     above within its file (blank unit-level cells repeat the unit's first
-    row). Copies of a row count once. ``file_id`` and ``row_no`` are kept in
+    row). NaN counts as missing. Copies of a row count once. ``file_id`` and ``row_no`` are kept in
     front to give the order.
     """
     value_columns = sorted({old for _, _, old in column_map.entries})
-    df = format_rows.select("file_id", "row_no", *value_columns)
+    types = dict(format_rows.dtypes)
+    df = format_rows.select(
+        "file_id",
+        "row_no",
+        *[
+            nan_to_null(F.col(c)).alias(c) if types[c] in ("double", "float") else F.col(c)
+            for c in value_columns
+        ],
+    )
     df = partition_for_fill(add_fill_block(df, "row_no", block_rows), ["file_id"])
     df = df.dropDuplicates(["file_id", "_fill_block", "row_no"])
     filled = fill_down(df, value_columns, ["file_id"], ["row_no"])
