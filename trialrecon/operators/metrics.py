@@ -41,35 +41,62 @@ def matched_team_programs(tasks: DataFrame, observations: DataFrame) -> DataFram
     return team_programs(tasks).join(programs, "program", "left_semi").select("team", "program")
 
 
-def first_notes(tasks: DataFrame) -> DataFrame:
-    """Per (team, program): the first non-null note in task order, even without digits."""
+def first_note_parts(tasks: DataFrame) -> DataFrame:
+    """Per (team, program): the task-order key of the first non-null note, and that note.
+
+    Parts computed on different slices of the tasks merge with
+    :func:`merge_first_notes`, so a stream can keep them as state.
+    """
     order = F.struct(*TASK_ORDER)
+    noted = F.when(F.col("note").isNotNull(), order)
     return (
         tasks.where(F.col("team").isNotNull())
         .groupBy("team", F.col("task").alias("program"))
-        .agg(F.min_by("note", F.when(F.col("note").isNotNull(), order)).alias("note"))
+        .agg(F.min(noted).alias("first_key"), F.min_by("note", noted).alias("note"))
     )
 
 
+def merge_first_notes(parts: DataFrame) -> DataFrame:
+    """Combine first-note parts: the note with the smallest key wins."""
+    noted = F.when(F.col("note").isNotNull(), F.col("first_key"))
+    return parts.groupBy("team", "program").agg(
+        F.min(noted).alias("first_key"), F.min_by("note", noted).alias("note")
+    )
+
+
+def first_notes(tasks: DataFrame) -> DataFrame:
+    """Per (team, program): the first non-null note in task order, even without digits."""
+    return first_note_parts(tasks).select("team", "program", "note")
+
+
 def unit_peaks(observations: DataFrame) -> DataFrame:
-    """Per (program, unit_id), non-null units: the largest non-null hours (null if none)."""
-    return (
-        observations.where(F.col("unit_id").isNotNull() & F.col("program").isNotNull())
-        .groupBy("program", "unit_id")
-        .agg(F.max("hours").alias("peak_hours"))
+    """Per (program, unit_id), non-null units: the largest non-null hours (null if none).
+
+    Peaks of different slices merge with :func:`merge_unit_peaks`.
+    """
+    return merge_unit_peaks(
+        observations.where(F.col("unit_id").isNotNull() & F.col("program").isNotNull()).select(
+            "program", "unit_id", F.col("hours").alias("peak_hours")
+        )
+    )
+
+
+def merge_unit_peaks(peaks: DataFrame) -> DataFrame:
+    """Combine unit peaks: the largest non-null value per (program, unit_id)."""
+    return peaks.groupBy("program", "unit_id").agg(F.max("peak_hours").alias("peak_hours"))
+
+
+def program_units_from_peaks(peaks: DataFrame) -> DataFrame:
+    """Per program: the number of units and the rounded mean of their peak hours."""
+    return peaks.groupBy("program").agg(
+        F.count(F.lit(1)).alias("unit_count"),
+        round_half_even(F.avg("peak_hours"), 1).alias("avg_hours"),
     )
 
 
 def program_units(observations: DataFrame) -> DataFrame:
     """Per program: distinct non-null units and the rounded mean of their peak hours."""
-    return (
-        unit_peaks(observations)
-        .groupBy("program")
-        .agg(
-            F.count(F.lit(1)).alias("unit_count"),
-            round_half_even(F.avg("peak_hours"), 1).alias("avg_hours"),
-        )
-    )
+    return program_units_from_peaks(unit_peaks(observations))
 
 
 def units_per_program(tasks: DataFrame, observations: DataFrame) -> DataFrame:
@@ -102,19 +129,10 @@ def first_target_note(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return notes.select("team", "program", "note", first_number("note").alias("target_hours"))
 
 
-def program_progress(tasks: DataFrame, observations: DataFrame) -> DataFrame:
-    """Progress per (team, program) toward the target hours.
-
-    ``unit_count`` distinct non-null units; ``avg_hours`` mean of the units'
-    peak hours, half-to-even to 1 decimal; ``target_hours`` first digit run of
-    the first note; ``progress_pct`` avg / target x 100 as a whole percent,
-    uncapped, null for a null or zero target. Groups whose units are all null
-    are left out.
-    """
-    stats = program_units(observations)
+def progress_from_parts(notes: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Progress rows from per-(team, program) first notes and per-(program, unit) peaks."""
     return (
-        first_notes(tasks)
-        .join(stats, "program")
+        notes.join(program_units_from_peaks(peaks), "program")
         .select(
             "team",
             "program",
@@ -126,6 +144,18 @@ def program_progress(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
+def program_progress(tasks: DataFrame, observations: DataFrame) -> DataFrame:
+    """Progress per (team, program) toward the target hours.
+
+    ``unit_count`` distinct non-null units; ``avg_hours`` mean of the units'
+    peak hours, half-to-even to 1 decimal; ``target_hours`` first digit run of
+    the first note; ``progress_pct`` avg / target x 100 as a whole percent,
+    uncapped, null for a null or zero target. Groups whose units are all null
+    are left out.
+    """
+    return progress_from_parts(first_notes(tasks), unit_peaks(observations))
+
+
 def team_progress_header(progress: DataFrame) -> DataFrame:
     """The header block of each team's report: programmes in code-point order, with colour."""
     order = Window.partitionBy("team").orderBy("program")
@@ -146,16 +176,17 @@ def program_colors(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return programs.select("program", key_color(F.col("program")).alias("colour"))
 
 
-def _team_counts(tasks: DataFrame, observations: DataFrame, distinct) -> DataFrame:
-    teams = tasks.where(F.col("team").isNotNull()).select("team").distinct()
-    pairs = matched_team_programs(tasks, observations)
-    program_counts = pairs.groupBy("team").agg(distinct("program").alias("program_count"))
-    units = observations.where(F.col("unit_id").isNotNull() & F.col("program").isNotNull()).select(
-        "program", "unit_id"
-    ).distinct()
-    unit_counts = (
-        team_programs(tasks).join(units, "program").groupBy("team").agg(distinct("unit_id").alias("unit_count"))
-    )
+def team_counts_from_parts(pairs: DataFrame, programs: DataFrame, units: DataFrame, distinct) -> DataFrame:
+    """Per team: matched programmes and units, from distinct parts.
+
+    ``pairs`` are the planned (team, program) pairs, ``programs`` the distinct
+    observed programmes and ``units`` the distinct (program, unit_id) pairs;
+    ``distinct`` counts distinct values (exactly or approximately).
+    """
+    teams = pairs.select("team").distinct()
+    matched = pairs.join(programs, "program", "left_semi")
+    program_counts = matched.groupBy("team").agg(distinct("program").alias("program_count"))
+    unit_counts = pairs.join(units, "program").groupBy("team").agg(distinct("unit_id").alias("unit_count"))
     return (
         teams.join(program_counts, "team", "left")
         .join(unit_counts, "team", "left")
@@ -167,6 +198,34 @@ def _team_counts(tasks: DataFrame, observations: DataFrame, distinct) -> DataFra
     )
 
 
+def observed_programs(observations: DataFrame) -> DataFrame:
+    """Distinct non-null programmes as observed (exact text)."""
+    return observations.select("program").where(F.col("program").isNotNull()).distinct()
+
+
+def program_unit_pairs(observations: DataFrame) -> DataFrame:
+    """Distinct (program, unit_id) pairs with both non-null."""
+    return (
+        observations.where(F.col("unit_id").isNotNull() & F.col("program").isNotNull())
+        .select("program", "unit_id")
+        .distinct()
+    )
+
+
+def _team_counts(tasks: DataFrame, observations: DataFrame, distinct) -> DataFrame:
+    return team_counts_from_parts(
+        team_programs(tasks), observed_programs(observations), program_unit_pairs(observations), distinct
+    )
+
+
+def with_share(counts: DataFrame) -> DataFrame:
+    """Add each team's percentage of the summed programme counts (null when the sum is 0)."""
+    total = F.sum("program_count").over(Window.partitionBy())
+    return counts.withColumn(
+        "share_pct", F.try_divide(F.col("program_count") * F.lit(100.0), total.cast("double"))
+    )
+
+
 def team_statistics(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     """Per team: distinct matched programmes and units, and its share of all programme counts.
 
@@ -174,11 +233,7 @@ def team_statistics(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     teams counts once for each. The share is taken over the team table,
     which holds one small row per team.
     """
-    counts = _team_counts(tasks, observations, F.count_distinct)
-    total = F.sum("program_count").over(Window.partitionBy())
-    return counts.withColumn(
-        "share_pct", F.try_divide(F.col("program_count") * F.lit(100.0), total.cast("double"))
-    )
+    return with_share(_team_counts(tasks, observations, F.count_distinct))
 
 
 def approx_team_summary(tasks: DataFrame, observations: DataFrame, rsd: float = 0.01) -> DataFrame:

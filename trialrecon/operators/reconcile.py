@@ -103,7 +103,10 @@ def tasks_without_observations(tasks: DataFrame, observations: DataFrame) -> Dat
 
 def observations_without_tasks(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     """Normalised observation rows with a valid trimmed programme that no task names."""
-    keys = task_keys(tasks)
+    return _unmatched_observations(observations, task_keys(tasks))
+
+
+def _unmatched_observations(observations: DataFrame, keys: DataFrame) -> DataFrame:
     trimmed = observations.withColumn("_trimmed", strip_ws("program")).where(
         F.col("_trimmed").isNotNull() & (F.col("_trimmed") != "")
     )
@@ -122,9 +125,20 @@ def conflict_rows(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     Columns: ``origin, reason, file_id, row_no, side_pos, task, team, note,
     description, unit_id, model, hours, comment``.
     """
+    return conflict_rows_against(tasks, observations, task_keys(tasks), observation_keys(observations))
+
+
+def conflict_rows_against(
+    tasks: DataFrame, observations: DataFrame, all_task_keys: DataFrame, all_obs_keys: DataFrame
+) -> DataFrame:
+    """Conflict rows of ``tasks`` and ``observations`` checked against given key sets.
+
+    The key sets may cover more rows than the two inputs (for example, all
+    exports received so far while the inputs hold only the latest ones).
+    """
     rank = Window.partitionBy("file_id", "row_no").orderBy("tag_pos", "task_pos")
     ranked = tasks.withColumn("side_pos", (F.row_number().over(rank) - 1).cast("long"))
-    task_side = tasks_without_observations(ranked, observations).select(
+    task_side = ranked.join(all_obs_keys, F.col("task") == F.col("key"), "left_anti").select(
         F.lit(TASKS_ORIGIN).alias("origin"),
         F.lit(TASKS_REASON).alias("reason"),
         "file_id",
@@ -139,7 +153,7 @@ def conflict_rows(tasks: DataFrame, observations: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("hours"),
         F.lit(None).cast("string").alias("comment"),
     )
-    obs_side = observations_without_tasks(tasks, observations).select(
+    obs_side = _unmatched_observations(observations, all_task_keys).select(
         F.lit(OBSERVATIONS_ORIGIN).alias("origin"),
         F.lit(OBSERVATIONS_REASON).alias("reason"),
         "file_id",

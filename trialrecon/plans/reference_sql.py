@@ -531,3 +531,14 @@ SELECT file_id, file_name, kind, accepted_type, readable,
          ELSE 0 END AS data_rows
 FROM audit"""
 )
+
+MATCHED_DETAIL_SQL = _BASE_MATCHED + "\nSELECT * FROM matched_detail"
+
+MERGED_DETAIL_SQL = (
+    _BASE
+    + """
+SELECT t.file_id, t.row_no, t.tag_pos, t.task_pos, t.team, t.task, t.note, t.description,
+    o.file_id AS obs_file_id, o.row_no AS obs_row_no, o.prog_pos AS obs_prog_pos,
+    o.model, o.unit_id, o.warranty_end, o.program, o.hours, o.reported_at, o.comment, o.defect_hours
+FROM normalized_tasks t LEFT JOIN normalized_observations o ON t.task = o.program"""
+)
