@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime
 import glob
 import math
+import numbers
 import os
 import sys
 from collections import Counter
 
+import numpy as np
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -62,7 +64,10 @@ def _cell(v):
     if v is None or str(v) in ("NaT", "nan", "<NA>", "None"):
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # Integer columns with nulls arrive as floats on one side or the other.
+        return None if math.isnan(v) else (int(v) if v.is_integer() else round(v, 6))
+    if isinstance(v, numbers.Integral) and not isinstance(v, (bool, np.bool_)):
+        return int(v)
     if hasattr(v, "tolist") and not isinstance(v, str):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
