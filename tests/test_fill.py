@@ -7,7 +7,7 @@ import random
 import pandas as pd
 import pytest
 
-from trialrecon.operators.fill import add_fill_block, fill_down, partition_for_fill
+from trialrecon.operators.fill import fill_down
 from trialrecon.operators.normalize import normalize_observations
 from trialrecon.sources import tables
 
@@ -38,16 +38,15 @@ def pandas_fill(rows):
 def test_two_phase_fill_equals_single_window(spark, seed, block_rows):
     rows = random_rows(seed)
     df = spark.createDataFrame(rows, "file_id long, row_no long, a string, b int")
-    df = partition_for_fill(add_fill_block(df, "row_no", block_rows), ["file_id"])
-    got = fill_down(df, ["a", "b"], ["file_id"], ["row_no"]).toPandas()
+    got = fill_down(df, ["a", "b"], ["file_id"], ["row_no"], block_rows=block_rows).toPandas()
     assert row_bag(got[["file_id", "row_no", "a", "b"]]) == row_bag(pandas_fill(rows))
 
 
 def test_fill_is_idempotent(spark):
     rows = random_rows(5)
     df = spark.createDataFrame(rows, "file_id long, row_no long, a string, b int")
-    once = fill_down(add_fill_block(df, "row_no", 5), ["a", "b"], ["file_id"], ["row_no"])
-    twice = fill_down(add_fill_block(once, "row_no", 11), ["a", "b"], ["file_id"], ["row_no"])
+    once = fill_down(df, ["a", "b"], ["file_id"], ["row_no"], block_rows=5)
+    twice = fill_down(once, ["a", "b"], ["file_id"], ["row_no"], block_rows=11)
     assert row_bag(once.toPandas()) == row_bag(twice.toPandas())
 
 
@@ -56,3 +55,10 @@ def test_normalised_observations_do_not_depend_on_block_size(spark):
     small = normalize_observations(obs, block_rows=97).toPandas()
     large = normalize_observations(obs).toPandas()
     assert row_bag(small) == row_bag(large)
+
+
+def test_repeated_rows_are_dropped_once(spark):
+    rows = [(1, 2, "x", 1), (1, 2, "x", 1), (1, 3, None, None), (1, 9, None, 4), (1, 9, None, 4)]
+    df = spark.createDataFrame(rows, "file_id long, row_no long, a string, b int")
+    got = fill_down(df, ["a", "b"], ["file_id"], ["row_no"], block_rows=4, drop_repeats=True)
+    assert sorted(got.collect()) == [(1, 2, "x", 1), (1, 3, "x", 1), (1, 9, "x", 4)]

@@ -7,13 +7,15 @@ therefore done in two phases:
 
 1. rows are spread over blocks ``(file, row_no div block_rows)``; each block
    is filled on its own with a running ``last(..., ignorenulls)`` window;
-2. a small table of each block's last non-null value is carried forward over
-   the blocks of the file, joined back on the block, and used for the cells
-   still empty after phase 1.
+2. each block's last non-null value is found and carried forward over the
+   blocks of the file (a small table, one row per block), joined back on the
+   block, and used for the cells still empty after phase 1.
 
 Both phases read the same shuffle (hash-partitioned by file and block), so
-the rows cross the network once. The carry table has one row per block, so
-it is small next to the rows and Spark broadcasts it when its size allows.
+the rows cross the network once, and only phase 1 sorts them. Phase 2 finds
+a block's last non-null value with a hash aggregate (the last row holding
+one) and a lookup of that row, so it needs no second sort; its tables have
+one row per block and Spark broadcasts them when their measured size allows.
 """
 
 from __future__ import annotations
@@ -35,9 +37,30 @@ def add_fill_block(df: DataFrame, row_col: str, block_rows: int) -> DataFrame:
     return df.withColumn(BLOCK, F.floor(F.col(row_col) / F.lit(block_rows)).cast("long"))
 
 
-def partition_for_fill(df: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Hash-partition by group and block: the only shuffle the fill needs."""
-    return df.repartition(*within, BLOCK)
+def _block_ends(df: DataFrame, columns: Sequence[str], within: list[str], order_by: list[str]) -> DataFrame:
+    """Per (group, block), the last non-null value of each column in ``order_by`` order.
+
+    The last row (first order column) holding a value comes from a hash
+    aggregate; the rows at those positions are looked up with a join on the
+    small per-block table, and ties on the first order column are broken by
+    the remaining ones over that handful of rows.
+    """
+    major, minor = order_by[0], order_by[1:]
+    keys = [*within, BLOCK]
+    last_major = df.groupBy(*keys).agg(
+        *[F.max(F.when(F.col(c).isNotNull(), F.col(major))).alias(f"_at_{c}") for c in columns]
+    )
+    at_any = F.lit(False)
+    for c in columns:
+        at_any = at_any | (F.col(major) == F.col(f"_at_{c}"))
+    candidates = df.join(last_major, keys).where(at_any)
+    tie = F.struct(*minor) if minor else F.lit(0)
+    picks = []
+    for c in columns:
+        here = (F.col(major) == F.col(f"_at_{c}")) & F.col(c).isNotNull()
+        picks.append(F.max_by(F.when(here, F.col(c)), F.when(here, tie)).alias(c))
+    # Blocks without any value still need a row, so later blocks carry past them.
+    return last_major.select(*keys).join(candidates.groupBy(*keys).agg(*picks), keys, "left")
 
 
 def fill_down(
@@ -45,34 +68,43 @@ def fill_down(
     columns: Sequence[str],
     within: Sequence[str],
     order_by: Sequence[str],
+    *,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Fill nulls in ``columns`` from the last non-null value above, per ``within`` group.
 
-    ``df`` must carry the block column (see :func:`add_fill_block`) and is
-    best partitioned by :func:`partition_for_fill`. Each column is filled on
-    its own. Leading nulls of a group stay null; empty strings are values and
-    are not replaced. The block column is dropped from the result.
+    Rows are ordered by ``order_by``; the first order column (a row number)
+    also defines the fill blocks of ``block_rows`` rows. Each column is
+    filled on its own. Leading nulls of a group stay null; empty strings are
+    values and are not replaced. With ``drop_repeats``, rows that repeat the
+    previous row's ``order_by`` position (exact copies) are dropped in the same
+    pass.
+
+    The rows are shuffled once (by group and block) and sorted once. The
+    block ends are aggregated map-side first from the unshuffled rows, so that
+    side moves one small row per block and task.
     """
+    columns = list(columns)
     within = list(within)
     order_by = list(order_by)
-    in_block = (
-        Window.partitionBy(*within, BLOCK)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    position = F.struct(*order_by)
-    filled = df.select(
-        *[c for c in df.columns if c not in columns],
-        *[F.last(c, ignorenulls=True).over(in_block).alias(c) for c in columns],
+    blocked = add_fill_block(df, order_by[0], block_rows)
+    in_block = Window.partitionBy(*within, BLOCK).orderBy(*order_by)
+    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    extra = []
+    if drop_repeats:
+        position = F.struct(*order_by)
+        extra.append(F.coalesce(F.lag(position).over(in_block) == position, F.lit(False)).alias("_repeat"))
+    filled = blocked.repartition(*within, BLOCK).select(
+        *[c for c in blocked.columns if c not in columns],
+        *[F.last(c, ignorenulls=True).over(running).alias(c) for c in columns],
+        *extra,
     )
+    if drop_repeats:
+        filled = filled.where(~F.col("_repeat")).drop("_repeat")
 
-    # Last non-null value of each block, then the value carried into each
-    # block from the blocks before it.
-    block_last = df.groupBy(*within, BLOCK).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns]
-    )
     before = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_last.select(
+    carry = _block_ends(blocked, columns, within, order_by).select(
         *within,
         BLOCK,
         *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns],
@@ -82,6 +114,5 @@ def fill_down(
         *[
             F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in columns else F.col(c)
             for c in df.columns
-            if c != BLOCK
         ]
     )

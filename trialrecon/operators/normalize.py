@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 
 from trialrecon.functions.numeric import nan_to_null
 from trialrecon.functions.text import TITLE_SEPARATOR, strip_prefix, strip_ws
-from trialrecon.operators.fill import (
-    DEFAULT_BLOCK_ROWS,
-    add_fill_block,
-    fill_down,
-    partition_for_fill,
-)
+from trialrecon.operators.fill import DEFAULT_BLOCK_ROWS, fill_down
 from trialrecon.spec import NO_COMMENT, PROGRAM_MARKER, PROGRAM_SEPARATOR, TAG_SEPARATOR
 
 TASK_KEY = ["file_id", "row_no", "tag_pos", "task_pos"]
@@ -72,7 +67,9 @@ def normalize_tasks(task_rows: DataFrame, *, dedupe: bool = True) -> DataFrame:
     """
     df = task_rows.select("file_id", "row_no", "title", "note", "description", "tags")
     if dedupe:
-        df = df.dropDuplicates(["file_id", "row_no"])
+        # Copies are equal in every column, so a plain distinct removes them
+        # with a hash aggregate.
+        df = df.distinct()
     df = swap_titles(df)
     pieces = df.select(
         "file_id",
@@ -100,9 +97,7 @@ def dropped_task_rows(task_rows: DataFrame) -> DataFrame:
 
     Columns ``file_id, row_no, title, description, tags`` as stored.
     """
-    df = task_rows.select("file_id", "row_no", "title", "description", "tags").dropDuplicates(
-        ["file_id", "row_no"]
-    )
+    df = task_rows.select("file_id", "row_no", "title", "description", "tags").distinct()
     after = swap_titles(df.select("file_id", "row_no", "title", "description"))
     has_piece = F.exists(title_pieces(F.col("title")), lambda p: strip_ws(p) != "")
     dropped = after.where(~has_piece).select("file_id", "row_no")
@@ -121,8 +116,8 @@ def normalize_observations(
     ``prog_pos`` order; a file's leading blanks stay null and empty strings are
     kept as values. Copies of a ``(file_id, row_no)`` row count once.
 
-    The rows are shuffled once, by file and fill block; de-duplication and
-    both fill phases reuse that partitioning.
+    The rows are shuffled once, by file and fill block, and sorted once: the
+    fill window also drops copies (they sit next to each other in row order).
 
     Columns: ``file_id, row_no, prog_pos, model, unit_id, warranty_end,
     program, hours, reported_at, comment, defect_hours``.
@@ -139,13 +134,10 @@ def normalize_observations(
         F.coalesce(F.col("comment"), F.lit(NO_COMMENT)).alias("comment"),
         nan_to_null(F.col("defect_hours")).alias("defect_hours"),
     )
-    df = partition_for_fill(add_fill_block(df, "row_no", block_rows), ["file_id"])
-    df = df.dropDuplicates(["file_id", "_fill_block", "row_no"])
     programs = F.coalesce(F.split(F.col("program"), PROGRAM_SEPARATOR, -1), _null_piece())
     exploded = df.select(
         "file_id",
         "row_no",
-        "_fill_block",
         F.posexplode(programs).alias("prog_pos", "program"),
         "model",
         "unit_id",
@@ -155,5 +147,12 @@ def normalize_observations(
         "comment",
         "defect_hours",
     )
-    filled = fill_down(exploded, ["unit_id", "program"], ["file_id"], ["row_no", "prog_pos"])
+    filled = fill_down(
+        exploded,
+        ["unit_id", "program"],
+        ["file_id"],
+        ["row_no", "prog_pos"],
+        block_rows=block_rows,
+        drop_repeats=True,
+    )
     return filled.select(*OBS_KEY, "model", "unit_id", "warranty_end", "program", "hours", "reported_at", "comment", "defect_hours")

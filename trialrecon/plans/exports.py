@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trialrecon.functions.numeric import nan_to_null
 from trialrecon.functions.text import partition_label
 from trialrecon.operators import metrics, normalize, reconcile
-from trialrecon.operators.fill import DEFAULT_BLOCK_ROWS, add_fill_block, fill_down, partition_for_fill
+from trialrecon.operators.fill import DEFAULT_BLOCK_ROWS, fill_down
 from trialrecon.session import run_dir
 from trialrecon.sources import tables
 from trialrecon.spec import ColumnMap
@@ -80,9 +80,9 @@ def formatted_rows(
             for c in value_columns
         ],
     )
-    df = partition_for_fill(add_fill_block(df, "row_no", block_rows), ["file_id"])
-    df = df.dropDuplicates(["file_id", "_fill_block", "row_no"])
-    filled = fill_down(df, value_columns, ["file_id"], ["row_no"])
+    filled = fill_down(
+        df, value_columns, ["file_id"], ["row_no"], block_rows=block_rows, drop_repeats=True
+    )
     return column_map.apply(filled, keep=("file_id", "row_no"))
 
 
