@@ -95,3 +95,17 @@ def test_workbook_ingest_writes_typed_tables_and_quarantine(spark, tmp_path):
     obs = spark.read.parquet(os.path.join(out, "typed", "observations"))
     assert dict(obs.dtypes)["hours"] == "double" and dict(obs.dtypes)["warranty_end"] == "date"
     assert obs.where(F.col("unit_id").endswith(".0")).count() == 0
+
+
+def test_report_bundle_writes_every_table(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    out = str(tmp_path / "bundle")
+    written = {r.table: r.rows for r in exports.report_bundle(spark, folder, out).collect()}
+    assert set(written) == {
+        "tasks", "observations", "program_progress", "team_progress_header", "overall_totals",
+        "team_statistics", "conflicts", "conflict_status", "team_detail",
+    }
+    assert written["program_progress"] == jobs.program_progress(spark, folder).count()
+    assert written["conflicts"] == jobs.conflict_report(spark, folder).count()
+    assert written["team_detail"] == jobs.matched_detail(spark, folder).count()
+    assert written["overall_totals"] == 1 and written["conflict_status"] == 1

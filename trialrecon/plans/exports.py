@@ -106,3 +106,57 @@ def write_report(df: DataFrame, out_dir: str, name: str) -> str:
     path = os.path.join(out_dir, name)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def report_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole merge job: normalise once, then write every report table of the run.
+
+    The two normalised inputs are written first and read back, so each report
+    starts from stored rows instead of repeating the fill and the splits (and
+    a lost executor costs a re-read, not a recomputation). Written under
+    ``out_dir`` (by default a fresh folder under ``spark.checkpoint.dir``):
+    ``tasks`` and ``observations`` (normalised), ``program_progress``,
+    ``team_progress_header``, ``overall_totals``, ``team_statistics``,
+    ``conflicts``, ``conflict_status`` and ``team_detail`` (one partition per
+    team). Returns one row per written table with its path and row count.
+    """
+    out_dir = out_dir or run_dir(spark, "report_bundle")
+    tasks_path = write_report(normalize.normalize_tasks(tables.task_rows(spark, tables_dir)), out_dir, "tasks")
+    obs_path = write_report(
+        normalize.normalize_observations(tables.obs_rows(spark, tables_dir)), out_dir, "observations"
+    )
+    tasks = spark.read.parquet(tasks_path)
+    observations = spark.read.parquet(obs_path)
+    progress_path = write_report(metrics.program_progress(tasks, observations), out_dir, "program_progress")
+    conflicts_path = write_report(reconcile.conflict_rows(tasks, observations), out_dir, "conflicts")
+    paths = {
+        "tasks": tasks_path,
+        "observations": obs_path,
+        "program_progress": progress_path,
+        "team_progress_header": write_report(
+            metrics.team_progress_header(spark.read.parquet(progress_path)), out_dir, "team_progress_header"
+        ),
+        "overall_totals": write_report(metrics.overall_totals(tasks, observations), out_dir, "overall_totals"),
+        "team_statistics": write_report(metrics.team_statistics(tasks, observations), out_dir, "team_statistics"),
+        "conflicts": conflicts_path,
+        "conflict_status": write_report(
+            reconcile.conflict_status(spark.read.parquet(conflicts_path)), out_dir, "conflict_status"
+        ),
+    }
+    detail_path = os.path.join(out_dir, "team_detail")
+    write_team_detail(reconcile.matched_detail(tasks, observations), detail_path)
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
+        )
+        for name, path in paths.items()
+    ]
+    counts.append(
+        spark.read.parquet(detail_path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("team_detail").alias("table"), F.lit(detail_path).alias("path"), "rows"
+        )
+    )
+    result = counts[0]
+    for more in counts[1:]:
+        result = result.unionByName(more)
+    return result
