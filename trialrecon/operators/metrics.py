@@ -213,8 +213,14 @@ def program_unit_pairs(observations: DataFrame) -> DataFrame:
 
 
 def _team_counts(tasks: DataFrame, observations: DataFrame, distinct) -> DataFrame:
+    # One distinct (program, unit) pass over the observations serves both the
+    # programme set and the unit pairs.
+    pairs = observations.where(F.col("program").isNotNull()).select("program", "unit_id").distinct()
     return team_counts_from_parts(
-        team_programs(tasks), observed_programs(observations), program_unit_pairs(observations), distinct
+        team_programs(tasks),
+        pairs.select("program").distinct(),
+        pairs.where(F.col("unit_id").isNotNull()),
+        distinct,
     )
 
 

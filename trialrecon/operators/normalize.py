@@ -156,3 +156,15 @@ def normalize_observations(
         drop_repeats=True,
     )
     return filled.select(*OBS_KEY, "model", "unit_id", "warranty_end", "program", "hours", "reported_at", "comment", "defect_hours")
+
+
+def program_pieces(obs_rows: DataFrame) -> DataFrame:
+    """Every non-null programme piece of the observation rows, before filling down.
+
+    Filling down only copies pieces that already exist further up the same
+    file, so the set of distinct programmes (and of trimmed keys) equals that
+    of :func:`normalize_observations`; key-set checks read this instead and
+    skip the fill's shuffle and sort.
+    """
+    pieces = obs_rows.select(F.explode(F.split(F.col("program"), PROGRAM_SEPARATOR, -1)).alias("program"))
+    return pieces.where(F.col("program").isNotNull())

@@ -95,9 +95,14 @@ def task_keys(tasks: DataFrame) -> DataFrame:
     return tasks.select(F.col("task").alias("key")).where(F.col("key") != "").distinct()
 
 
-def tasks_without_observations(tasks: DataFrame, observations: DataFrame) -> DataFrame:
-    """Normalised task rows whose programme is no trimmed observation key; repeats kept."""
-    keys = observation_keys(observations)
+def tasks_without_observations(
+    tasks: DataFrame, observations: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
+    """Normalised task rows whose programme is no trimmed observation key; repeats kept.
+
+    ``keys`` may be given precomputed (see :func:`observation_keys`).
+    """
+    keys = observation_keys(observations) if keys is None else keys
     return tasks.join(keys, F.col("task") == F.col("key"), "left_anti")
 
 
@@ -113,7 +118,9 @@ def _unmatched_observations(observations: DataFrame, keys: DataFrame) -> DataFra
     return trimmed.join(keys, F.col("_trimmed") == F.col("key"), "left_anti").drop("_trimmed")
 
 
-def conflict_rows(tasks: DataFrame, observations: DataFrame) -> DataFrame:
+def conflict_rows(
+    tasks: DataFrame, observations: DataFrame, obs_keys: DataFrame | None = None
+) -> DataFrame:
     """The two-way list of unmatched records, with origin and reason.
 
     Tasks come first (origin ``TASKS_ORIGIN``) with team, note and
@@ -123,9 +130,11 @@ def conflict_rows(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     row's normalised task rows, or the observation's programme position.
 
     Columns: ``origin, reason, file_id, row_no, side_pos, task, team, note,
-    description, unit_id, model, hours, comment``.
+    description, unit_id, model, hours, comment``. ``obs_keys`` may be given
+    precomputed (see :func:`observation_keys`).
     """
-    return conflict_rows_against(tasks, observations, task_keys(tasks), observation_keys(observations))
+    keys = observation_keys(observations) if obs_keys is None else obs_keys
+    return conflict_rows_against(tasks, observations, task_keys(tasks), keys)
 
 
 def conflict_rows_against(

@@ -75,9 +75,15 @@ def matched_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.matched_detail(_tasks(spark, tables_dir), _observations(spark, tables_dir))
 
 
+def _observation_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile.observation_keys(normalize.program_pieces(tables.obs_rows(spark, tables_dir)))
+
+
 def conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tasks missing from the observations and observations missing from the tasks."""
-    return reconcile.conflict_rows(_tasks(spark, tables_dir), _observations(spark, tables_dir))
+    return reconcile.conflict_rows(
+        _tasks(spark, tables_dir), _observations(spark, tables_dir), _observation_keys(spark, tables_dir)
+    )
 
 
 def conflict_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +93,9 @@ def conflict_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tasks_without_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised task rows whose programme no observation names (trimmed comparison)."""
-    return reconcile.tasks_without_observations(_tasks(spark, tables_dir), _observations(spark, tables_dir))
+    return reconcile.tasks_without_observations(
+        _tasks(spark, tables_dir), None, _observation_keys(spark, tables_dir)
+    )
 
 
 def silent_mismatch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +128,9 @@ def mean_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_target_note(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The note that sets each team and programme's target, and the hours it states."""
-    return metrics.first_target_note(_tasks(spark, tables_dir, dedupe=False), _observations(spark, tables_dir))
+    # Only the set of observed programmes matters here, which filling down does not change.
+    pieces = normalize.program_pieces(tables.obs_rows(spark, tables_dir))
+    return metrics.first_target_note(_tasks(spark, tables_dir, dedupe=False), pieces)
 
 
 def program_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +158,8 @@ def team_progress_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_color(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A stable pastel colour per matched programme."""
-    return metrics.program_colors(_tasks(spark, tables_dir, dedupe=False), _observations(spark, tables_dir))
+    pieces = normalize.program_pieces(tables.obs_rows(spark, tables_dir))
+    return metrics.program_colors(_tasks(spark, tables_dir, dedupe=False), pieces)
 
 
 def overall_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
