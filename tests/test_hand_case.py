@@ -112,3 +112,16 @@ def test_trimmed_matching_never_lowers_unit_counts(frames):
     }
     assert all(trimmed[k] >= v for k, v in plain.items())
     assert trimmed[("T1", "A")] == 3
+
+
+def test_programme_with_only_blank_units(spark):
+    tasks = spark.createDataFrame([(1, 2, "P", "50 м/ч", None, "T1")], TASK_SCHEMA)
+    # The file starts with blank units, so "P" never gets a unit.
+    obs = spark.createDataFrame(
+        [(1, 2, None, None, None, "P", 5.0, None, None, None), (1, 3, None, None, None, None, 7.0, None, None, None)],
+        OBS_SCHEMA,
+    )
+    nt, no = normalize.normalize_tasks(tasks), normalize.normalize_observations(obs)
+    assert [(r.team, r.program, r.unit_count) for r in metrics.units_per_program(nt, no).collect()] == [("T1", "P", 0)]
+    assert metrics.program_progress(nt, no).count() == 0
+    assert reconcile.matched_detail(nt, no).count() == 2

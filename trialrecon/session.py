@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    # Start from many shuffle partitions and let adaptive execution merge them
+    # to the advisory size, so one setting fits small and very large inputs.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
@@ -38,15 +44,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Written tables and streaming checkpoints go there, never to a
     machine-local temporary folder, so they survive the loss of an executor.
+    A session in local mode without the setting (a laptop or a test) gets a
+    fresh temporary folder, registered as its checkpoint folder; a cluster
+    session without it is an error.
     """
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_DIR_KEY, None
-    )
-    if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by the cluster"
-        )
-    return value
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="trialrecon-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext.getCheckpointDir() or local
+    raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by the cluster")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
