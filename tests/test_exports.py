@@ -13,7 +13,7 @@ from trialrecon.plans import reference_sql as sql
 from trialrecon.sources import tables
 from trialrecon.spec import ColumnMap
 
-from conftest import duckdb_run, row_bag, tables_dir
+from support import duckdb_run, row_bag, tables_dir
 
 
 def test_team_detail_partitions_read_back(spark, tmp_path):

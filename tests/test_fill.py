@@ -11,7 +11,7 @@ from trialrecon.operators.fill import fill_down
 from trialrecon.operators.normalize import normalize_observations
 from trialrecon.sources import tables
 
-from conftest import row_bag, tables_dir
+from support import row_bag, tables_dir
 
 
 def random_rows(seed: int, n: int = 400):

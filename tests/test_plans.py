@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import tables_dir
+from support import tables_dir
 from trialrecon.operators.normalize import normalize_observations
 from trialrecon.plans import exports, jobs, workbooks
 from trialrecon.sources import tables
