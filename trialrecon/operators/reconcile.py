@@ -61,15 +61,19 @@ def matched_rows(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return tasks.select(*TASK_DETAIL).join(obs, F.col("task") == F.col("program"), "inner")
 
 
-def merged_detail(tasks: DataFrame, observations: DataFrame) -> DataFrame:
+def merged_detail(
+    tasks: DataFrame, observations: DataFrame, programs: DataFrame | None = None
+) -> DataFrame:
     """Tasks left-joined to observations on programme name, many to many.
 
     Built as the inner match plus the tasks with no match (an anti join on the
     distinct observation programmes), which equals the left join row for
-    row: unmatched tasks carry null observation columns.
+    row: unmatched tasks carry null observation columns. ``programs`` may
+    give the observed programme names precomputed (a ``program`` column).
     """
     matched = matched_rows(tasks, observations)
-    keys = observations.select(F.col("program").alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    source = observations if programs is None else programs
+    keys = source.select(F.col("program").alias("_key")).where(F.col("_key").isNotNull()).distinct()
     unmatched = tasks.select(*TASK_DETAIL).join(keys, F.col("task") == F.col("_key"), "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
 

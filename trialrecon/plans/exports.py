@@ -97,7 +97,8 @@ def merged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "report")
     tasks = normalize.normalize_tasks(tables.task_rows(spark, tables_dir))
     observations = normalize.normalize_observations(tables.obs_rows(spark, tables_dir))
-    detail = reconcile.merged_detail(tasks, observations).withColumn("tags", F.col("team"))
+    pieces = normalize.program_pieces(tables.obs_rows(spark, tables_dir))
+    detail = reconcile.merged_detail(tasks, observations, pieces).withColumn("tags", F.col("team"))
     return column_map.apply(detail, keep=tuple(DETAIL_ORDER))
 
 

@@ -67,7 +67,8 @@ def unfilled_observation_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def merged_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tasks left-joined to observations on programme name, with both sides' positions."""
-    return reconcile.merged_detail(_tasks(spark, tables_dir), _observations(spark, tables_dir))
+    pieces = normalize.program_pieces(tables.obs_rows(spark, tables_dir))
+    return reconcile.merged_detail(_tasks(spark, tables_dir), _observations(spark, tables_dir), pieces)
 
 
 def matched_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
