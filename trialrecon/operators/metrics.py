@@ -176,25 +176,25 @@ def program_colors(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return programs.select("program", key_color(F.col("program")).alias("colour"))
 
 
-def team_counts_from_parts(pairs: DataFrame, programs: DataFrame, units: DataFrame, distinct) -> DataFrame:
+def team_counts_from_parts(pairs: DataFrame, observed: DataFrame, distinct) -> DataFrame:
     """Per team: matched programmes and units, from distinct parts.
 
-    ``pairs`` are the planned (team, program) pairs, ``programs`` the distinct
-    observed programmes and ``units`` the distinct (program, unit_id) pairs;
-    ``distinct`` counts distinct values (exactly or approximately).
+    ``pairs`` are the planned (team, program) pairs; ``observed`` the
+    distinct observed (program, unit_id) pairs, with a null unit where a
+    programme was observed without one; ``distinct`` counts distinct values
+    (exactly or approximately, ignoring nulls). One join and one aggregation:
+    a team's matched programmes are the programmes it meets in ``observed``.
     """
     teams = pairs.select("team").distinct()
-    matched = pairs.join(programs, "program", "left_semi")
-    program_counts = matched.groupBy("team").agg(distinct("program").alias("program_count"))
-    unit_counts = pairs.join(units, "program").groupBy("team").agg(distinct("unit_id").alias("unit_count"))
-    return (
-        teams.join(program_counts, "team", "left")
-        .join(unit_counts, "team", "left")
-        .select(
-            "team",
-            F.coalesce("program_count", F.lit(0)).cast("long").alias("program_count"),
-            F.coalesce("unit_count", F.lit(0)).cast("long").alias("unit_count"),
-        )
+    counts = (
+        pairs.join(observed, "program")
+        .groupBy("team")
+        .agg(distinct("program").alias("program_count"), distinct("unit_id").alias("unit_count"))
+    )
+    return teams.join(counts, "team", "left").select(
+        "team",
+        F.coalesce("program_count", F.lit(0)).cast("long").alias("program_count"),
+        F.coalesce("unit_count", F.lit(0)).cast("long").alias("unit_count"),
     )
 
 
@@ -203,25 +203,9 @@ def observed_programs(observations: DataFrame) -> DataFrame:
     return observations.select("program").where(F.col("program").isNotNull()).distinct()
 
 
-def program_unit_pairs(observations: DataFrame) -> DataFrame:
-    """Distinct (program, unit_id) pairs with both non-null."""
-    return (
-        observations.where(F.col("unit_id").isNotNull() & F.col("program").isNotNull())
-        .select("program", "unit_id")
-        .distinct()
-    )
-
-
 def _team_counts(tasks: DataFrame, observations: DataFrame, distinct) -> DataFrame:
-    # One distinct (program, unit) pass over the observations serves both the
-    # programme set and the unit pairs.
-    pairs = observations.where(F.col("program").isNotNull()).select("program", "unit_id").distinct()
-    return team_counts_from_parts(
-        team_programs(tasks),
-        pairs.select("program").distinct(),
-        pairs.where(F.col("unit_id").isNotNull()),
-        distinct,
-    )
+    observed = observations.where(F.col("program").isNotNull()).select("program", "unit_id").distinct()
+    return team_counts_from_parts(team_programs(tasks), observed, distinct)
 
 
 def with_share(counts: DataFrame) -> DataFrame:
