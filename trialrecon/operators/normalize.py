@@ -68,8 +68,9 @@ def normalize_tasks(task_rows: DataFrame, *, dedupe: bool = True) -> DataFrame:
     df = task_rows.select("file_id", "row_no", "title", "note", "description", "tags")
     if dedupe:
         # Copies are equal in every column, so a plain distinct removes them
-        # with a hash aggregate.
-        df = df.distinct()
+        # with a hash aggregate. Partitioning by the row key first lets later
+        # per-row windows (conflict ranks) reuse this shuffle.
+        df = df.repartition("file_id", "row_no").distinct()
     df = swap_titles(df)
     pieces = df.select(
         "file_id",

@@ -4,8 +4,8 @@ Tasks meet observations on the programme name: a task's ``task`` equals an
 observation's ``program`` exactly (case and inner spacing matter). The
 observation side is not trimmed for matching, so a padded programme neither
 matches nor counts as a conflict (the conflict check compares trimmed keys);
-:func:`silent_mismatches` lists those rows, and ``trim_programs=True`` gives
-the trimmed variant of the match.
+:func:`silent_mismatches` lists those rows, and :func:`trim_programs` gives
+the observations for the trimmed variant of the match.
 """
 
 from __future__ import annotations
