@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give a known JOB, TABLES_DIR and OUT_DIR (see --list)")
     spark = build_session(args.master, app_name=f"trialrecon-{args.job}")
     result = found[args.job](spark, args.tables_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write
     if args.format == "csv":
         writer.option("header", True).csv(args.out_dir)
     else:

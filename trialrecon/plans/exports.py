@@ -25,13 +25,12 @@ def write_team_detail(detail: DataFrame, out_dir: str) -> None:
     sorted within each task, so a large team is written by many tasks in
     parallel and its files, read in name order, keep task order then
     observation order. Teams without rows get no folder; teams that differ
-    only in padding or case get separate folders.
+    only in padding or case get separate folders. ``out_dir`` must not exist.
     """
     (
         detail.repartitionByRange("team", *DETAIL_ORDER)
         .sortWithinPartitions("team", *DETAIL_ORDER)
-        .write.mode("overwrite")
-        .partitionBy("team")
+        .write.partitionBy("team")
         .parquet(out_dir)
     )
 
@@ -103,9 +102,12 @@ def merged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_report(df: DataFrame, out_dir: str, name: str) -> str:
-    """Save one report table as Parquet under ``out_dir/name``; returns the path."""
+    """Save one report table as Parquet under ``out_dir/name``; returns the path.
+
+    An existing table there is an error: report folders are never replaced.
+    """
     path = os.path.join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 
