@@ -62,7 +62,7 @@ def within(estimate, exact):
     return estimate == exact if exact == 0 else (abs(estimate - exact) <= 1 if exact < 20 else abs(estimate - exact) <= 0.05 * exact)
 
 
-@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd", "sf0.1"])
 def test_approximate_counts_within_five_percent(spark, table_set):
     folder = tables_dir(table_set)
     exact = duckdb_run(folder, sql.UNITS_PER_PROGRAM_SQL)

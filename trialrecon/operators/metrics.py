@@ -226,24 +226,50 @@ def team_statistics(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return with_share(_team_counts(tasks, observations, F.count_distinct))
 
 
-def approx_team_summary(tasks: DataFrame, observations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct programmes and units per team (HyperLogLog++, relative error ``rsd``)."""
-    counts = _team_counts(tasks, observations, lambda c: F.approx_count_distinct(c, rsd))
-    return counts.select(
-        "team",
-        F.col("program_count").alias("approx_programs"),
-        F.col("unit_count").alias("approx_units"),
-    )
+# Sketch size for approximate distinct counts: 2**14 registers, about 0.8%
+# standard error, so estimates stay well within a few percent.
+SKETCH_LG_K = 14
 
 
-def approx_units_per_program(tasks: DataFrame, observations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct units per matched (team, program)."""
-    counts = (
+def unit_sketches(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per observed programme, a HyperLogLog sketch of its non-null units (mergeable, a few KB)."""
+    return (
         observations.where(F.col("program").isNotNull())
         .groupBy("program")
-        .agg(F.approx_count_distinct("unit_id", rsd).alias("approx_units"))
+        .agg(F.hll_sketch_agg("unit_id", lg_k).alias("units_sketch"))
     )
-    return team_programs(tasks).join(counts, "program").select("team", "program", "approx_units")
+
+
+def approx_team_summary(tasks: DataFrame, observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct units per team, exact matched programme counts.
+
+    Each programme's units are summarised once as a sketch; a team's
+    estimate is the union of its programmes' sketches, so no (team, unit)
+    rows are ever built, however many units a programme has.
+    """
+    pairs = team_programs(tasks)
+    teams = pairs.select("team").distinct()
+    per_team = (
+        pairs.join(unit_sketches(observations, lg_k), "program")
+        .groupBy("team")
+        .agg(
+            F.count(F.lit(1)).alias("approx_programs"),
+            F.hll_sketch_estimate(F.hll_union_agg("units_sketch")).alias("approx_units"),
+        )
+    )
+    return teams.join(per_team, "team", "left").select(
+        "team",
+        F.coalesce("approx_programs", F.lit(0)).cast("long").alias("approx_programs"),
+        F.coalesce("approx_units", F.lit(0)).cast("long").alias("approx_units"),
+    )
+
+
+def approx_units_per_program(tasks: DataFrame, observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct units per matched (team, program), from one sketch per programme."""
+    estimates = unit_sketches(observations, lg_k).select(
+        "program", F.hll_sketch_estimate("units_sketch").cast("long").alias("approx_units")
+    )
+    return team_programs(tasks).join(estimates, "program").select("team", "program", "approx_units")
 
 
 def overall_totals(tasks: DataFrame, observations: DataFrame) -> DataFrame:
@@ -261,9 +287,11 @@ def overall_totals(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def approx_total_units(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null units over the observations."""
-    return observations.agg(F.approx_count_distinct("unit_id", rsd).alias("approx_total_units"))
+def approx_total_units(observations: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct non-null units over the observations (one merged sketch)."""
+    return observations.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("unit_id", lg_k)).cast("long").alias("approx_total_units")
+    )
 
 
 def team_tag_variants(tasks: DataFrame) -> DataFrame:

@@ -169,7 +169,7 @@ def overall_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_total_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct tractors over the observations (HyperLogLog++)."""
+    """Approximate distinct tractors over the observations (HyperLogLog sketch)."""
     return metrics.approx_total_units(tables.obs_rows(spark, tables_dir))
 
 
