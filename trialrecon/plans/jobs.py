@@ -179,7 +179,7 @@ def team_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_team_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct programmes and tractors per team."""
+    """Matched programmes (exact) and approximate distinct tractors per team."""
     return metrics.approx_team_summary(_tasks(spark, tables_dir, dedupe=False), _observations(spark, tables_dir))
 
 
