@@ -62,3 +62,20 @@ def test_repeated_rows_are_dropped_once(spark):
     df = spark.createDataFrame(rows, "file_id long, row_no long, a string, b int")
     got = fill_down(df, ["a", "b"], ["file_id"], ["row_no"], block_rows=4, drop_repeats=True)
     assert sorted(got.collect()) == [(1, 2, "x", 1), (1, 3, "x", 1), (1, 9, "x", 4)]
+
+
+def test_results_do_not_depend_on_partition_count(spark):
+    from trialrecon.plans import jobs
+
+    folder = tables_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = row_bag(jobs.program_progress(spark, folder).toPandas())
+        few_conflicts = row_bag(jobs.conflict_report(spark, folder).toPandas())
+        spark.conf.set("spark.sql.shuffle.partitions", "29")
+        many = row_bag(jobs.program_progress(spark, folder).toPandas())
+        many_conflicts = row_bag(jobs.conflict_report(spark, folder).toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many and few_conflicts == many_conflicts
