@@ -542,3 +542,59 @@ SELECT t.file_id, t.row_no, t.tag_pos, t.task_pos, t.team, t.task, t.note, t.des
     o.model, o.unit_id, o.warranty_end, o.program, o.hours, o.reported_at, o.comment, o.defect_hours
 FROM normalized_tasks t LEFT JOIN normalized_observations o ON t.task = o.program"""
 )
+
+# The fixed report specification: (output name, input column) in output order,
+# for the service-log map and the joined-detail map.
+FORMAT_MAP = [
+    ("Tractor model", "model"),
+    ("Unit number", "unit_id"),
+    ("Warranty end", "warranty_end"),
+    ("Control duration, h", "note"),
+    ("Operating hours", "hours"),
+    ("Trial programme", "program"),
+    ("Reported at", "reported_at"),
+    ("Comment", "comment"),
+    ("Defect found at, h", "defect_hours"),
+    ("Programme developer", "developer"),
+]
+REPORT_MAP = [
+    ("Tractor model", "model"),
+    ("Unit number", "unit_id"),
+    ("Trial programme", "program"),
+    ("Reported at", "reported_at"),
+    ("Control duration, h", "note"),
+    ("Operating hours", "hours"),
+    ("Defect found at, h", "defect_hours"),
+    ("Comment", "comment"),
+    ("Warranty end", "warranty_end"),
+    ("Team", "team"),
+]
+
+
+def _filled(column: str) -> str:
+    value = f"CASE WHEN isnan({column}) THEN NULL ELSE {column} END" if column in ("hours", "defect_hours") else column
+    return (
+        f"last_value({value} IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY row_no "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    )
+
+
+FORMATTED_REPORT_SQL = (
+    "SELECT file_id, row_no, "
+    + ", ".join(f'{_filled(old)} AS "{new}"' for new, old in FORMAT_MAP)
+    + "\nFROM (SELECT DISTINCT ON (file_id, row_no) * FROM format_rows)"
+)
+
+MERGED_REPORT_SQL = (
+    _BASE
+    + """
+, merged AS (
+    SELECT t.file_id, t.row_no, t.tag_pos, t.task_pos, t.team, t.note,
+        o.file_id AS obs_file_id, o.row_no AS obs_row_no, o.prog_pos AS obs_prog_pos,
+        o.model, o.unit_id, o.warranty_end, o.program, o.hours, o.reported_at, o.comment, o.defect_hours
+    FROM normalized_tasks t LEFT JOIN normalized_observations o ON t.task = o.program
+)
+SELECT file_id, row_no, tag_pos, task_pos, obs_file_id, obs_row_no, obs_prog_pos, """
+    + ", ".join(f'{old} AS "{new}"' for new, old in REPORT_MAP)
+    + "\nFROM merged"
+)
