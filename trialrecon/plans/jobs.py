@@ -87,6 +87,15 @@ def conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def current_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conflict list over current deliveries: re-sent observation files replace earlier copies."""
+    rows = deliveries.latest_delivery_rows(
+        tables.upload_files(spark, tables_dir), tables.obs_rows(spark, tables_dir)
+    )
+    keys = reconcile.observation_keys(normalize.program_pieces(rows))
+    return reconcile.conflict_rows(_tasks(spark, tables_dir), _current_observations(spark, tables_dir), keys)
+
+
 def conflict_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many conflicts exist, with the "no conflicts" message when there are none."""
     return reconcile.conflict_status(conflict_report(spark, tables_dir))

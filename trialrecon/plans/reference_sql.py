@@ -598,3 +598,15 @@ SELECT file_id, row_no, tag_pos, task_pos, obs_file_id, obs_row_no, obs_prog_pos
     + ", ".join(f'{old} AS "{new}"' for new, old in REPORT_MAP)
     + "\nFROM merged"
 )
+
+CURRENT_CONFLICT_REPORT_SQL = (
+    "WITH "
+    + _LATEST_DELIVERIES
+    + ","
+    + _NORMALIZED_TASKS
+    + ","
+    + _normalized_observations("latest_rows")
+    + ","
+    + _KEYS
+    + CONFLICT_REPORT_SQL[CONFLICT_REPORT_SQL.index("\nSELECT"):]
+)
