@@ -109,3 +109,21 @@ def test_report_bundle_writes_every_table(spark, tmp_path):
     assert written["conflicts"] == jobs.conflict_report(spark, folder).count()
     assert written["team_detail"] == jobs.matched_detail(spark, folder).count()
     assert written["overall_totals"] == 1 and written["conflict_status"] == 1
+
+
+def test_team_partition_rows_keep_task_then_observation_order(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    folder = tables_dir("sf0.001")
+    out = str(tmp_path / "detail")
+    exports.team_detail_export(spark, folder, out)
+    order = ["file_id", "row_no", "tag_pos", "task_pos", "obs_file_id", "obs_row_no", "obs_prog_pos"]
+    for team_dir in glob.glob(os.path.join(out, "team=*")):
+        parts = sorted(glob.glob(os.path.join(team_dir, "*.parquet")))
+        keys = []
+        for part in parts:
+            keys += [tuple(r[c] for c in order) for r in pq.ParquetFile(part).read().to_pylist()]
+        assert "team" not in pq.ParquetFile(parts[0]).schema_arrow.names
+        assert keys == sorted(keys)
