@@ -12,6 +12,7 @@ of up to ``SKETCH`` n-grams are held whole.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ from trialrecon.sources.tables import read_table
 WORDS = 5
 SKETCH = 128
 PERCENT = 75
+#: Sets in a group, about.
+GROUP = 32
 _STEPS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -64,40 +67,58 @@ def _sketches(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return offsets[row] + np.arange(sizes.sum()) - (np.cumsum(sizes) - sizes)[row], row
 
 
+def _names(keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each text's set, the same for equal sets alone."""
+    sums = []
+    for step in _STEPS[:2]:
+        total = np.zeros(len(keys) + 1, np.uint64)
+        np.cumsum(mix(keys ^ step), out=total[1:])
+        sums.append(mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64)))
+    return sums[0], sums[1]
+
+
 def _sets(documents: DataFrame, folder: str) -> DataFrame:
-    """One row for each document: size and key of its set; where it can have a partner also its n-grams, sketch and rare tokens."""
+    """One row for each document: size and key of its set.
+
+    Sets that can have a partner also come with their n-grams, sketch and rare
+    tokens, once for each block of documents.
+    """
     corpus = Corpus(documents, "jaccard")
     shards, id_type = corpus.shards, to_arrow_type(documents.schema["doc_id"].dataType)
 
     def sketch(block: Block, _: list) -> tuple[np.ndarray, np.ndarray]:
         keys, offsets = shingles(block)
-        return np.unique(keys[_sketches(offsets)[0]], return_counts=True)
+        return np.unique(np.concatenate([keys[_sketches(offsets)[0]], _names(keys, offsets)[0]]), return_counts=True)
 
     corpus.ask(sketch)
 
     def rows(block: Block, answers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys, offsets = shingles(block)
         place, row = _sketches(offsets)
-        tokens = keys[place]
-        distinct, which = np.unique(tokens, return_inverse=True)
+        tokens, names = keys[place], _names(keys, offsets)
+        distinct, which = np.unique(np.concatenate([tokens, names[0]]), return_inverse=True)
         often = in_key_order(distinct, answers[0], shards)[which]
+        often, copies = often[: len(tokens)], often[len(tokens) :]
         # Two sketches that share half their tokens share one of the rarer half of either.
         order = np.lexsort((tokens, often, row))
         sizes = np.bincount(row, minlength=len(block.ids))
         rank = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[row]
-        rare = order[(rank <= sizes[row] // 2) & (often[order] > 1)]
+        # A token that is no more frequent than the set itself occurs in no other set.
+        rare = order[(rank <= sizes[row] // 2) & (often[order] > copies[row])]
         cuts = np.searchsorted(row[rare], np.arange(len(block.ids) + 1))
-        sets = [keys[a:b] for a, b in zip(offsets, offsets[1:], strict=False)]
-        possible = np.diff(cuts) > 0
+        first = np.zeros(len(block.ids), bool)
+        first[np.unique(names[0], return_index=True)[1]] = True
+        told = first & (np.diff(cuts) > 0)
+        sets = [keys[a:b] if t else None for a, b, t in zip(offsets, offsets[1:], told, strict=False)]
         longs = pa.list_(pa.int64())
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(block.ids, id_type),
                 pa.array(np.diff(offsets), pa.int64()),
-                pa.array([np.array([len(s), mix(s).sum(), mix(s ^ _STEPS[0]).sum()], np.uint64).tobytes() for s in sets], pa.binary()),
-                pa.array([s.tobytes() if p else None for s, p in zip(sets, possible, strict=True)], pa.binary()),
-                pa.array([s[:SKETCH].view(np.int64) if p else None for s, p in zip(sets, possible, strict=True)], longs),
-                pa.array([tokens[rare[a:b]].view(np.int64) if b > a else None for a, b in zip(cuts, cuts[1:], strict=False)], longs),
+                pa.array([x.tobytes() for x in np.stack(names, 1)], pa.binary()),
+                pa.array([None if s is None else s.tobytes() for s in sets], pa.binary()),
+                pa.array([None if s is None else s[:SKETCH].view(np.int64) for s in sets], longs),
+                pa.array([tokens[rare[a:b]].view(np.int64) if t else None for a, b, t in zip(cuts, cuts[1:], told, strict=False)], longs),
             ],
             ["doc_id", "size", "key", "grams", "sketch", "rare"],
         )
@@ -109,12 +130,15 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of set keys whose similarity is high enough, checked on the whole sets."""
-    left = sets.select(F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("sketch").alias("a_sketch"), F.col("grams").alias("a_grams"))
-    right = sets.select(F.col("key").alias("b"), F.col("size").alias("b_size"), F.col("sketch").alias("b_sketch"), F.col("grams").alias("b_grams"))
     near = (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * PERCENT) & (
         F.size(F.array_intersect("a_sketch", "b_sketch")) * 2 >= F.greatest(F.size("a_sketch"), F.size("b_sketch"))
     )
 
+    def attached(pairs: DataFrame, *columns: str) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("key").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+        return pairs
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -124,8 +148,8 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 good.append(100 * both >= PERCENT * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    found = pairs.join(left, "a").join(right, "b").where(near).select("a", "b", "a_grams", "b_grams")
-    return found.mapInArrow(check, "a binary, b binary")
+    possible = attached(pairs, "size", "sketch").where(near).select("a", "b")
+    return attached(possible, "grams").mapInArrow(check, "a binary, b binary")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -139,29 +163,46 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = run_dir(spark, "near-duplicates")
     rows = _sets(documents, folder)
-    rows.where("grams IS NOT NULL").groupBy("key").agg(
-        *[F.first(c).alias(c) for c in ("size", "sketch", "rare", "grams")]
-    ).write.parquet(f"{folder}/distinct")
-    sets = spark.read.parquet(f"{folder}/distinct")
+    # Bucketed by key, so that the joins below shuffle pairs of keys and not the sets.
+    table, buckets = f"word_sets_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        rows.where("grams IS NOT NULL")
+        .repartition(buckets, "key")
+        .groupBy("key")
+        .agg(*[F.first(c).alias(c) for c in ("size", "sketch", "rare", "grams")])
+        .write.bucketBy(buckets, "key")
+        .sortBy("key")
+        .option("path", f"{folder}/distinct")
+        .format("parquet")
+        .saveAsTable(table)
+    )
+    sets = spark.table(table)
 
-    # First the groups: every set against the smallest one that shares a rare token.
+    # Every set against the smallest one that shares a rare token, its head.
     tokens = sets.select("key", F.explode("rare").alias("token"))
     heads = tokens.groupBy("token").agg(F.min("key").alias("b"))
-    pairs = tokens.join(heads, "token").where("key != b").select(F.col("key").alias("a"), "b").distinct()
-    linked(pairs, sets).write.parquet(f"{folder}/group-links")
-    links = spark.read.parquet(f"{folder}/group-links")
-    labels = components(links, f"{folder}/groups").withColumnRenamed("node", "key")
-    sets.select("key").join(labels, "key", "left").select(
-        "key", F.coalesce("component", "key").alias("group")
+    pairs = tokens.join(heads, "token").select(F.col("key").alias("a"), "b").distinct()
+    pairs.write.parquet(f"{folder}/heads")
+    pairs = spark.read.parquet(f"{folder}/heads")
+    linked(pairs.where("a != b"), sets).write.parquet(f"{folder}/head-links")
+    links = spark.read.parquet(f"{folder}/head-links")
+    labels = components(links, f"{folder}/head-components").withColumnRenamed("node", "key")
+
+    # Groups of similar sets: those linked so far, or else with the same head, some GROUP at a time.
+    near = pairs.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("head")).join(labels, "key", "left")
+    near = near.select("key", F.coalesce("component", "key").alias("component"), F.coalesce("component", "head").alias("near"))
+    parts = near.groupBy("near").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    number = F.pmod(F.xxhash64("key"), F.col("parts")).cast("string")
+    near.join(parts, "near").select(
+        "key", "component", F.concat_ws("-", F.hex("near"), number).alias("group")
     ).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    # Then every set against the other groups that hold one of its rare tokens.
+    # The matrix says which groups hold a token; a set meets those that hold one of its rare tokens.
     placed = tokens.join(members, "key")
-    matrix = placed.select("token", F.col("group").alias("other")).distinct()
-    shared = matrix.groupBy("token").count().where("count > 1").select("token")
-    placed, matrix = placed.join(shared, "token", "left_semi"), matrix.join(shared, "token", "left_semi")
-    met = placed.join(matrix, "token").where("group < other").select("key", "other").distinct()
+    matrix = placed.groupBy("token", F.col("group").alias("other")).agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    apart = (F.col("component") != F.col("least")) | (F.col("component") != F.col("most"))
+    met = placed.join(matrix, "token").where(apart & (F.col("group") <= F.col("other"))).select("key", "other").distinct()
     unions = sets.select("key", F.explode("sketch").alias("token")).join(members, "key").select(F.col("group").alias("other"), "token").distinct()
     bounds = (
         met.join(sets.select("key", "sketch"), "key")
@@ -170,13 +211,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .groupBy("key", "other")
         .agg(F.count("*").alias("held"), F.first("n").alias("n"))
     )
-    opened = bounds.where("2 * held >= n").select("key", "other")
-    pairs = (
-        opened.join(placed.select("key", "token"), "key")
-        .join(placed.select(F.col("group").alias("other"), "token", F.col("key").alias("b")), ["other", "token"])
-        .select(F.col("key").alias("a"), "b")
-        .distinct()
-    )
+    opened = bounds.where("2 * held >= n").select("key", "other").join(members.select("key", "component"), "key")
+    inside = members.select(F.col("group").alias("other"), F.col("key").alias("b"), F.col("component").alias("b_component"))
+    pairs = opened.join(inside, "other").where("component != b_component").select(F.col("key").alias("a"), "b")
     linked(pairs, sets).write.parquet(f"{folder}/cross-links")
     labels = components(links.union(spark.read.parquet(f"{folder}/cross-links")), f"{folder}/components")
 
