@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -28,7 +28,7 @@ from trialrecon.session import run_dir
 from trialrecon.sources.tables import read_table
 
 WORDS = 5
-SKETCH = 128
+SKETCH = 192
 PERCENT = 75
 #: Sets in a group, about.
 GROUP = 32
@@ -98,13 +98,13 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
         tokens, names = keys[place], _names(keys, offsets)
         distinct, which = np.unique(np.concatenate([tokens, names[0]]), return_inverse=True)
         often = in_key_order(distinct, answers[0], shards)[which]
-        often, copies = often[: len(tokens)], often[len(tokens) :]
+        often, copies = often[: len(tokens)], often[len(tokens) :][row]
         # Two sketches that share half their tokens share one of the rarer half of either.
         order = np.lexsort((tokens, often, row))
         sizes = np.bincount(row, minlength=len(block.ids))
         rank = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[row]
         # A token that is no more frequent than the set itself occurs in no other set.
-        rare = order[(rank <= sizes[row] // 2) & (often[order] > copies[row])]
+        rare = order[(rank <= sizes[row] // 2) & (often[order] > copies)]
         cuts = np.searchsorted(row[rare], np.arange(len(block.ids) + 1))
         first = np.zeros(len(block.ids), bool)
         first[np.unique(names[0], return_index=True)[1]] = True
@@ -119,11 +119,12 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
                 pa.array([None if s is None else s.tobytes() for s in sets], pa.binary()),
                 pa.array([None if s is None else s[:SKETCH].view(np.int64) for s in sets], longs),
                 pa.array([tokens[rare[a:b]].view(np.int64) if t else None for a, b, t in zip(cuts, cuts[1:], told, strict=False)], longs),
+                pa.array(np.bincount(row, often <= copies, len(block.ids)).astype(np.int64)),
             ],
-            ["doc_id", "size", "key", "grams", "sketch", "rare"],
+            ["doc_id", "size", "key", "grams", "sketch", "rare", "own"],
         )
 
-    schema = f"doc_id {corpus.id_type}, size long, key binary, grams binary, sketch array<long>, rare array<long>"
+    schema = f"doc_id {corpus.id_type}, size long, key binary, grams binary, sketch array<long>, rare array<long>, own long"
     corpus.map(rows, schema).write.parquet(f"{folder}/sets")
     return documents.sparkSession.read.parquet(f"{folder}/sets")
 
@@ -152,6 +153,12 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return attached(possible, "grams").mapInArrow(check, "a binary, b binary")
 
 
+def _reachable() -> Column:
+    """Whether two sets can be similar enough, from their sizes and how much of each any other set shares."""
+    both = F.least("shared", "b_shared")
+    return both * 100 >= (F.col("size") + F.col("b_size") - both) * PERCENT
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Each row of ``documents`` (doc_id, text) with ``n_shingles`` and ``component_id``.
 
@@ -169,7 +176,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         rows.where("grams IS NOT NULL")
         .repartition(buckets, "key")
         .groupBy("key")
-        .agg(*[F.first(c).alias(c) for c in ("size", "sketch", "rare", "grams")])
+        .agg(*[F.first(c).alias(c) for c in ("size", "sketch", "rare", "grams", "own")])
         .write.bucketBy(buckets, "key")
         .sortBy("key")
         .option("path", f"{folder}/distinct")
@@ -178,31 +185,42 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     sets = spark.table(table)
 
-    # Every set against the smallest one that shares a rare token, its head.
+    # Every set against the head of each of its rare tokens: the set with the fewest tokens of its own.
+    # Of a text and its altered copies that is the text itself, to which they all are closest.
     tokens = sets.select("key", F.explode("rare").alias("token"))
-    heads = tokens.groupBy("token").agg(F.min("key").alias("b"))
-    pairs = tokens.join(heads, "token").select(F.col("key").alias("a"), "b").distinct()
+    central = sets.select(F.struct("own", "key").alias("head"), F.explode("rare").alias("token"))
+    heads = central.groupBy("token").agg(F.min("head").alias("head"))
+    pairs = tokens.join(heads, "token").select(F.col("key").alias("a"), F.col("head.key").alias("b"), "head.own").distinct()
     pairs.write.parquet(f"{folder}/heads")
     pairs = spark.read.parquet(f"{folder}/heads")
-    linked(pairs.where("a != b"), sets).write.parquet(f"{folder}/head-links")
+    linked(pairs.where("a != b").select("a", "b"), sets).write.parquet(f"{folder}/head-links")
     links = spark.read.parquet(f"{folder}/head-links")
     labels = components(links, f"{folder}/head-components").withColumnRenamed("node", "key")
 
-    # Groups of similar sets: those linked so far, or else with the same head, some GROUP at a time.
-    near = pairs.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("head")).join(labels, "key", "left")
-    near = near.select("key", F.coalesce("component", "key").alias("component"), F.coalesce("component", "head").alias("near"))
+    # Groups of similar sets: those linked so far, or else with the same head,
+    # some GROUP of nearly one size at a time.
+    near = pairs.groupBy(F.col("a").alias("key")).agg(F.min(F.struct("own", "b"))["b"].alias("head")).join(labels, "key", "left")
+    near = near.join(sets.select("key", "size", (F.col("size") - F.col("own")).alias("shared")), "key").select(
+        "key",
+        "size",
+        "shared",
+        F.coalesce("component", "key").alias("component"),
+        F.concat_ws("-", F.hex(F.coalesce("component", "head")), F.col("component").isNull().cast("string"), F.floor(F.log("size") * 20)).alias("near"),
+    )
     parts = near.groupBy("near").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     number = F.pmod(F.xxhash64("key"), F.col("parts")).cast("string")
     near.join(parts, "near").select(
-        "key", "component", F.concat_ws("-", F.hex("near"), number).alias("group")
+        "key", "size", "shared", "component", F.concat_ws("-", "near", number).alias("group")
     ).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     # The matrix says which groups hold a token; a set meets those that hold one of its rare tokens.
     placed = tokens.join(members, "key")
-    matrix = placed.groupBy("token", F.col("group").alias("other")).agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    matrix = placed.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.min("size").alias("b_size"), F.max("shared").alias("b_shared")
+    )
     apart = (F.col("component") != F.col("least")) | (F.col("component") != F.col("most"))
-    met = placed.join(matrix, "token").where(apart & (F.col("group") <= F.col("other"))).select("key", "other").distinct()
+    met = placed.join(matrix, "token").where(apart & (F.col("group") <= F.col("other")) & _reachable()).select("key", "other").distinct()
     unions = sets.select("key", F.explode("sketch").alias("token")).join(members, "key").select(F.col("group").alias("other"), "token").distinct()
     bounds = (
         met.join(sets.select("key", "sketch"), "key")
@@ -211,9 +229,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .groupBy("key", "other")
         .agg(F.count("*").alias("held"), F.first("n").alias("n"))
     )
-    opened = bounds.where("2 * held >= n").select("key", "other").join(members.select("key", "component"), "key")
-    inside = members.select(F.col("group").alias("other"), F.col("key").alias("b"), F.col("component").alias("b_component"))
-    pairs = opened.join(inside, "other").where("component != b_component").select(F.col("key").alias("a"), "b")
+    opened = bounds.where("2 * held >= n").select("key", "other").join(members.drop("group"), "key")
+    inside = members.select(F.col("group").alias("other"), *[F.col(c).alias(f"b_{c}") for c in ("key", "component", "size", "shared")])
+    pairs = opened.join(inside.withColumnRenamed("b_key", "b"), "other").where((F.col("component") != F.col("b_component")) & _reachable()).select(F.col("key").alias("a"), "b")
     linked(pairs, sets).write.parquet(f"{folder}/cross-links")
     labels = components(links.union(spark.read.parquet(f"{folder}/cross-links")), f"{folder}/components")
 
