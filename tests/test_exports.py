@@ -20,15 +20,22 @@ def test_team_detail_partitions_read_back(spark, tmp_path):
     folder = tables_dir("sf0.001")
     out = str(tmp_path / "detail")
     counts = {r.team: r.row_count for r in exports.team_detail_export(spark, folder, out).collect()}
-    written = spark.read.option("basePath", out).parquet(out)
-    assert "team" in written.columns  # recovered from the folder names only
-    files = [f for f in os.listdir(out) if f.startswith("team=")]
-    assert len(files) == len(counts)
-    assert written.count() == sum(counts.values())
+    written = exports.read_team_detail(spark, out)
+    assert {r.team: r["count"] for r in written.groupBy("team").count().collect()} == counts
+    assert sum(f.startswith("team_key=") for f in os.listdir(out)) == len(counts)
     detail = jobs.matched_detail(spark, folder)
     assert detail.count() == sum(counts.values())
 
 
+def test_odd_team_names_survive_writing(spark, tmp_path):
+    """Invented names that a folder name could lose or change."""
+    columns = ", ".join(f"{c} long" for c in exports.DETAIL_ORDER)
+    names = ["", "007", " a", "a ", "a/b: c", "null"]
+    rows = [(name, *range(len(exports.DETAIL_ORDER))) for name in names]
+    exports.write_team_detail(spark.createDataFrame(rows, f"team string, {columns}"), str(tmp_path / "teams"))
+    assert sorted(r.team for r in exports.read_team_detail(spark, str(tmp_path / "teams")).collect()) == sorted(names)
+
+
 def test_formatted_report_equals_plain_fill(spark):
     folder = tables_dir("odd")
     column_map = ColumnMap.from_table(tables.read_table(spark, folder, "column_maps"), "format")

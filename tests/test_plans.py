@@ -60,7 +60,8 @@ def test_progress_reads_only_needed_observation_columns(spark):
 
 def test_fill_shuffles_observation_rows_once(spark):
     df = normalize_observations(tables.obs_rows(spark, tables_dir("sf0.001")))
+    scans = read_schemas(df, "obs_rows")
+    assert len(scans) <= 3
     text = plan_text(df)
-    # One full-width exchange of the rows; the other exchanges move aggregated block rows.
-    assert text.count("Exchange hashpartitioning(file_id") >= 1
-    assert "SortAggregate" not in text.split("BroadcastExchange")[0]
+    # The rows cross the network for the window alone; what joins them is one row for each block.
+    assert text.count("REPARTITION_BY_COL") <= 2

@@ -7,15 +7,14 @@ therefore done in two phases:
 
 1. rows are spread over blocks ``(file, row_no div block_rows)``; each block
    is filled on its own with a running ``last(..., ignorenulls)`` window;
-2. each block's last non-null value is found and carried forward over the
-   blocks of the file (a small table, one row per block), joined back on the
-   block, and used for the cells still empty after phase 1.
-
-Both phases read the same shuffle (hash-partitioned by file and block), so
-the rows cross the network once, and only phase 1 sorts them. Phase 2 finds
-a block's last non-null value with a hash aggregate (the last row holding
-one) and a lookup of that row, so it needs no second sort; its tables have
-one row per block and Spark broadcasts them when their measured size allows.
+2. files that reach a second block get each block's last non-null value from
+   one aggregate over the source rows; it is carried forward over the file's
+   blocks and used for the cells still empty after phase 1.
+
+The rows are shuffled and sorted once. A file that fits in one block needs no
+carried value, and the filter that finds longer files is a comparison of row
+numbers, which lets Parquet skip the rest. There is at most one such file for
+every ``block_rows`` rows, so their list is broadcast.
 """
 
 from __future__ import annotations
@@ -38,29 +37,11 @@ def add_fill_block(df: DataFrame, row_col: str, block_rows: int) -> DataFrame:
 
 
 def _block_ends(df: DataFrame, columns: Sequence[str], within: list[str], order_by: list[str]) -> DataFrame:
-    """Per (group, block), the last non-null value of each column in ``order_by`` order.
-
-    The last row (first order column) holding a value comes from a hash
-    aggregate; the rows at those positions are looked up with a join on the
-    small per-block table, and ties on the first order column are broken by
-    the remaining ones over that handful of rows.
-    """
-    major, minor = order_by[0], order_by[1:]
-    keys = [*within, BLOCK]
-    last_major = df.groupBy(*keys).agg(
-        *[F.max(F.when(F.col(c).isNotNull(), F.col(major))).alias(f"_at_{c}") for c in columns]
+    """Per (group, block), the last non-null value of each column in ``order_by`` order; null if it has none."""
+    position = F.struct(*order_by)
+    return df.groupBy(*within, BLOCK).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns]
     )
-    at_any = F.lit(False)
-    for c in columns:
-        at_any = at_any | (F.col(major) == F.col(f"_at_{c}"))
-    candidates = df.join(last_major, keys).where(at_any)
-    tie = F.struct(*minor) if minor else F.lit(0)
-    picks = []
-    for c in columns:
-        here = (F.col(major) == F.col(f"_at_{c}")) & F.col(c).isNotNull()
-        picks.append(F.max_by(F.when(here, F.col(c)), F.when(here, tie)).alias(c))
-    # Blocks without any value still need a row, so later blocks carry past them.
-    return last_major.select(*keys).join(candidates.groupBy(*keys).agg(*picks), keys, "left")
 
 
 def fill_down(
@@ -81,9 +62,8 @@ def fill_down(
     previous row's ``order_by`` position (exact copies) are dropped in the same
     pass.
 
-    The rows are shuffled once (by group and block) and sorted once. The
-    block ends are aggregated map-side first from the unshuffled rows, so that
-    side moves one small row per block and task.
+    The rows are shuffled once (by group and block) and sorted once. Only groups
+    with rows beyond the first block are read again, for their block ends.
     """
     columns = list(columns)
     within = list(within)
@@ -104,7 +84,9 @@ def fill_down(
         filled = filled.where(~F.col("_repeat")).drop("_repeat")
 
     before = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = _block_ends(blocked, columns, within, order_by).select(
+    beyond = blocked.where((F.col(order_by[0]) < 0) | (F.col(order_by[0]) >= block_rows)).select(*within).distinct()
+    long = blocked.join(F.broadcast(beyond), within, "left_semi")
+    carry = _block_ends(long, columns, within, order_by).select(
         *within,
         BLOCK,
         *[F.last(c, ignorenulls=True).over(before).alias(f"_carry_{c}") for c in columns],

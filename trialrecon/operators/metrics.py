@@ -350,3 +350,23 @@ def team_detail_counts(tasks: DataFrame, observations: DataFrame) -> DataFrame:
         .groupBy("team")
         .agg(F.sum(F.col("n_tasks") * F.col("n_obs")).alias("row_count"))
     )
+
+
+def program_defects(observations: DataFrame) -> DataFrame:
+    """Per trimmed programme: distinct units, units with a defect, and their first defect hours.
+
+    Reduced to one row per programme and unit first, so repeated rows and
+    re-sent copies change nothing. Rows without a programme or unit are left out.
+    """
+    units = (
+        observations.select(strip_ws("program").alias("program"), "unit_id", "defect_hours")
+        .where((F.col("program") != "") & F.col("unit_id").isNotNull())
+        .groupBy("program", "unit_id")
+        .agg(F.min("defect_hours").alias("first"))
+    )
+    return units.groupBy("program").agg(
+        F.count("*").alias("unit_count"),
+        F.count("first").alias("defect_units"),
+        F.min("first").alias("first_defect_hours"),
+        F.avg("first").alias("avg_first_defect_hours"),
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialrecon.functions.text import strip_ws
+from trialrecon.functions.text import WHITESPACE_CLASS, strip_ws
 from trialrecon.operators.normalize import OBS_KEY, TASK_KEY
 from trialrecon.spec import (
     NO_CONFLICTS,
@@ -228,3 +228,24 @@ def distinct_keys(tasks: DataFrame, observations: DataFrame) -> DataFrame:
         "rows",
         (F.count(F.lit(1)).over(sides) > 1).alias("on_both_sides"),
     )
+
+
+def conflict_suggestions(conflicts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Names on the other side that equal a conflict's name but for case and whitespace.
+
+    ``conflicts`` come from :func:`conflict_rows`, ``keys`` from
+    :func:`distinct_keys`. One row per origin, name and suggestion, with the
+    rows that carry each.
+    """
+
+    def bare(c: str):
+        return F.lower(F.regexp_replace(c, WHITESPACE_CLASS, ""))
+
+    counts = conflicts.groupBy("origin", strip_ws("task").alias("key")).agg(F.count("*").alias("conflict_rows"))
+    other = F.when(F.col("side") == "tasks", OBSERVATIONS_ORIGIN).otherwise(TASKS_ORIGIN)
+    names = keys.select(
+        other.alias("origin"), bare("key").alias("_bare"), F.col("key").alias("suggestion"), F.col("rows").alias("suggestion_rows")
+    )
+    return counts.withColumn("_bare", bare("key")).join(names, ["origin", "_bare"]).select(
+        "origin", "key", "suggestion", "conflict_rows", "suggestion_rows"
+    )

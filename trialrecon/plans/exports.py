@@ -16,6 +16,8 @@ from trialrecon.sources import tables
 from trialrecon.spec import ColumnMap
 
 DETAIL_ORDER = reconcile.DETAIL_ORDER
+#: Stands before the team in folder names.
+TEAM_MARK = "t"
 
 
 def write_team_detail(detail: DataFrame, out_dir: str) -> None:
@@ -25,16 +27,26 @@ def write_team_detail(detail: DataFrame, out_dir: str) -> None:
     sorted within each task, so a large team is written by many tasks in
     parallel and its files, read in name order, keep task order then
     observation order. Teams without rows get no folder; teams that differ
-    only in padding or case get separate folders. ``out_dir`` must not exist.
+    only in padding or case get separate folders. Folder names hold the team
+    after ``TEAM_MARK``, so an empty name stays a name and ``007`` stays text;
+    :func:`read_team_detail` restores them. ``out_dir`` must not exist.
     """
     (
         detail.repartitionByRange("team", *DETAIL_ORDER)
         .sortWithinPartitions("team", *DETAIL_ORDER)
-        .write.partitionBy("team")
+        .withColumn("team_key", F.concat(F.lit(TEAM_MARK), "team"))
+        .drop("team")
+        .write.partitionBy("team_key")
         .parquet(out_dir)
     )
 
 
+def read_team_detail(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The written detail of all teams, with each team's exact name."""
+    written = spark.read.parquet(out_dir)
+    return written.withColumn("team", F.expr(f"substring(team_key, {len(TEAM_MARK) + 1})")).drop("team_key")
+
+
 def team_labels(counts: DataFrame) -> DataFrame:
     """Short labels per team (``:``, ``\\`` and ``/`` removed, 31 characters) and whether two teams share one."""
     labelled = counts.withColumn("label", partition_label("team"))
@@ -91,6 +103,21 @@ def formatted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return formatted_rows(tables.read_table(spark, tables_dir, "format_rows"), column_map)
 
 
+def formatted_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The service log with every blank filled from above within its file.
+
+    Also written under ``out_dir`` with the names and order of the ``format``
+    column map.
+    """
+    rows = tables.read_table(spark, tables_dir, "format_rows")
+    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "format")
+    write_report(formatted_rows(rows, column_map), out_dir or run_dir(spark, "formatted_log"), "log")
+    for name in ("hours", "defect_hours"):
+        rows = rows.withColumn(name, nan_to_null(F.col(name)))
+    names = [c for c in rows.columns if c not in ("file_id", "row_no")]
+    return fill_down(rows, names, ["file_id"], ["row_no"]).withColumnRenamed("reported_at", "logged_at")
+
+
 def merged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The joined detail in the report's columns (``report`` column map), with its order keys."""
     column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "report")

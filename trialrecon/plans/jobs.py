@@ -71,6 +71,27 @@ def merged_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.merged_detail(_tasks(spark, tables_dir), _observations(spark, tables_dir), pieces)
 
 
+def merged_detail_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined detail with observation programmes trimmed first: what padding hides from the exact match."""
+    observations = reconcile.trim_programs(_observations(spark, tables_dir))
+    pieces = reconcile.trim_programs(normalize.program_pieces(tables.obs_rows(spark, tables_dir)))
+    detail = reconcile.merged_detail(_tasks(spark, tables_dir), observations, pieces)
+    return detail.withColumnRenamed("reported_at", "logged_at").select(
+        *reconcile.DETAIL_ORDER, "team", "task", "note", "description", "program", "unit_id", "model",
+        "warranty_end", "hours", "logged_at", "comment", "defect_hours",
+    )
+
+
+def program_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trial programme: tractors seen, tractors with a defect, and the hours at which defects first showed."""
+    return metrics.program_defects(_observations(spark, tables_dir))
+
+
+def conflict_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For unmatched programme names, the other side's names that differ only in case or spacing."""
+    return reconcile.conflict_suggestions(conflict_report(spark, tables_dir), distinct_keys(spark, tables_dir))
+
+
 def matched_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined rows with a team and a programme: what each team's report lists."""
     return reconcile.matched_detail(_tasks(spark, tables_dir), _observations(spark, tables_dir))
