@@ -67,6 +67,16 @@ def _sketches(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return offsets[row] + np.arange(sizes.sum()) - (np.cumsum(sizes) - sizes)[row], row
 
 
+def _rarest(sizes: np.ndarray) -> np.ndarray:
+    """How many tokens of a set's sketch may be missing in a similar set's sketch.
+
+    A quarter, where a partner's sketch is its whole set too. A larger partner
+    lacks some more by chance, so six deviations are added; half at most.
+    """
+    cut = np.maximum(sizes - SKETCH * PERCENT // 100, 0)
+    return np.minimum(sizes // 4 + cut + np.ceil(6 * np.sqrt(cut)).astype(np.int64), np.minimum(sizes, SKETCH) // 2)
+
+
 def _names(keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two numbers for each text's set, the same for equal sets alone."""
     sums = []
@@ -99,12 +109,12 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
         distinct, which = np.unique(np.concatenate([tokens, names[0]]), return_inverse=True)
         often = in_key_order(distinct, answers[0], shards)[which]
         often, copies = often[: len(tokens)], often[len(tokens) :][row]
-        # Two sketches that share half their tokens share one of the rarer half of either.
+        # Two sketches that share enough tokens share one of the rarest of either.
         order = np.lexsort((tokens, often, row))
         sizes = np.bincount(row, minlength=len(block.ids))
         rank = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[row]
         # A token that is no more frequent than the set itself occurs in no other set.
-        rare = order[(rank <= sizes[row] // 2) & (often[order] > copies)]
+        rare = order[(rank <= _rarest(np.diff(offsets))[row]) & (often[order] > copies)]
         cuts = np.searchsorted(row[rare], np.arange(len(block.ids) + 1))
         first = np.zeros(len(block.ids), bool)
         first[np.unique(names[0], return_index=True)[1]] = True
@@ -205,7 +215,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "size",
         "shared",
         F.coalesce("component", "key").alias("component"),
-        F.concat_ws("-", F.hex(F.coalesce("component", "head")), F.col("component").isNull().cast("string"), F.floor(F.log("size") * 20)).alias("near"),
+        F.concat_ws("-", F.hex(F.coalesce("component", "head")), F.col("component").isNull().cast("string"), F.floor(F.log("size") * 50)).alias("near"),
     )
     parts = near.groupBy("near").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     number = F.pmod(F.xxhash64("key"), F.col("parts")).cast("string")
