@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,8 +31,9 @@ from trialrecon.sources.tables import read_table
 WORDS = 5
 SKETCH = 192
 PERCENT = 75
-#: Sets in a group, about.
+#: Sets in a group, about, and queries that are held against one at a time.
 GROUP = 32
+QUERIES = 128
 _STEPS = mix(np.arange(1, WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -77,6 +79,16 @@ def _rarest(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(sizes // 4 + cut + np.ceil(6 * np.sqrt(cut)).astype(np.int64), np.minimum(sizes, SKETCH) // 2)
 
 
+def _certain(sizes: np.ndarray) -> np.ndarray:
+    """How many of a set's smallest tokens stand in the sketch of every similar set that holds them.
+
+    All, where no partner is larger than a sketch. The sketch of a larger one
+    ends earlier, by a quarter at most but for chance, so six deviations are added.
+    """
+    cut = np.clip(sizes - SKETCH * PERCENT // 100, 0, SKETCH * (100 - PERCENT) // 100)
+    return np.minimum(sizes, SKETCH) - cut - np.ceil(6 * np.sqrt(cut)).astype(np.int64)
+
+
 def _names(keys: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two numbers for each text's set, the same for equal sets alone."""
     sums = []
@@ -116,6 +128,7 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
         # A token that is no more frequent than the set itself occurs in no other set.
         rare = order[(rank <= _rarest(np.diff(offsets))[row]) & (often[order] > copies)]
         cuts = np.searchsorted(row[rare], np.arange(len(block.ids) + 1))
+        certain = place - offsets[row] < _certain(np.diff(offsets))[row]
         first = np.zeros(len(block.ids), bool)
         first[np.unique(names[0], return_index=True)[1]] = True
         told = first & (np.diff(cuts) > 0)
@@ -127,28 +140,72 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
                 pa.array(np.diff(offsets), pa.int64()),
                 pa.array([x.tobytes() for x in np.stack(names, 1)], pa.binary()),
                 pa.array([None if s is None else s.tobytes() for s in sets], pa.binary()),
-                pa.array([None if s is None else s[:SKETCH].view(np.int64) for s in sets], longs),
+                pa.array([None if s is None else s[:SKETCH].astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
                 pa.array([tokens[rare[a:b]].view(np.int64) if t else None for a, b, t in zip(cuts, cuts[1:], told, strict=False)], longs),
-                pa.array(np.bincount(row, often <= copies, len(block.ids)).astype(np.int64)),
+                pa.array(np.bincount(row, (often <= copies) & certain, len(block.ids)).astype(np.int64)),
             ],
             ["doc_id", "size", "key", "grams", "sketch", "rare", "own"],
         )
 
-    schema = f"doc_id {corpus.id_type}, size long, key binary, grams binary, sketch array<long>, rare array<long>, own long"
+    schema = f"doc_id {corpus.id_type}, size long, key binary, grams binary, sketch array<int>, rare array<long>, own long"
     corpus.map(rows, schema).write.parquet(f"{folder}/sets")
     return documents.sparkSession.read.parquet(f"{folder}/sets")
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of set keys whose similarity is high enough, checked on the whole sets."""
-    near = (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * PERCENT) & (
-        F.size(F.array_intersect("a_sketch", "b_sketch")) * 2 >= F.greatest(F.size("a_sketch"), F.size("b_sketch"))
-    )
+def _held(sets: pa.StructArray, union: np.ndarray) -> np.ndarray:
+    """A row for each set, with 1 for every number of ``union`` that its sketch holds."""
+    sketches = sets.field("sketch")
+    tokens = sketches.flatten().to_numpy()
+    row = np.repeat(np.arange(len(sets)), sketches.value_lengths().to_numpy())
+    place = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
+    found = union[place] == tokens
+    held = np.zeros((len(sets), len(union)), np.float32)
+    held[row[found], place[found]] = 1
+    return held
+
 
-    def attached(pairs: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("key").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
-        return pairs
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Queries and members that may link, from groups whose token union holds enough of a query.
+
+    Where both sketches are whole, what they share settles it but for one n-gram,
+    as two may have the same 32 bits. Larger sets share half of their sketches.
+    """
+    for batch in batches:
+        for queries, members in zip(batch.column("queries"), batch.column("members"), strict=True):
+            queries, members = queries.values, members.values
+            union = np.unique(members.field("sketch").flatten().to_numpy())
+            held = _held(queries, union)
+            chosen = np.flatnonzero((held.sum(1) + 1) * 2 >= queries.field("sketch").value_lengths().to_numpy())
+            queries = queries.take(pa.array(chosen))
+            both = held[chosen] @ _held(members, union).T + 1
+            a, a_shared, b, b_shared = (x.field(c).to_numpy() for x in (queries, members) for c in ("size", "shared"))
+            total, larger = a[:, None] + b, np.maximum(a[:, None], b)
+            most = np.minimum(np.minimum(a, a_shared)[:, None], np.minimum(b, b_shared))
+            near = np.where(larger <= SKETCH, both * 100 >= (total - both) * PERCENT, both * 2 >= SKETCH)
+            near &= most * 100 >= (total - most) * PERCENT
+            i, j = (pa.array(x) for x in np.nonzero(near))
+            found = pa.RecordBatch.from_arrays(
+                [x.field(c).take(at) for x, at in ((queries, i), (members, j)) for c in ("key", "component")], ["a", "a_component", "b", "b_component"]
+            )
+            yield found.filter(pc.not_equal(found["a_component"], found["b_component"])).select(["a", "b"])
+
+
+def _candidates(met: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may link, of a set ``key`` and a member of the group ``other`` that it met.
+
+    A group goes to a task with some of its queries at a time, however many it has.
+    """
+    slices = met.groupBy("other").agg(F.ceil(F.count("*") / QUERIES).alias("slices"))
+    whole = members.join(sets.select("key", "sketch"), "key")
+    row = F.struct("key", "size", "shared", "component", "sketch")
+    groups = whole.withColumnRenamed("group", "other").join(slices, "other").groupBy("other").agg(F.collect_list(row).alias("members"))
+    queries = met.join(slices, "other").withColumn("slice", F.pmod(F.xxhash64("key"), "slices")).join(whole.drop("group"), "key")
+    queries = queries.groupBy("other", "slice").agg(F.collect_list(row).alias("queries"))
+    return queries.join(groups, "other").select("queries", "members").mapInArrow(_opened, "a binary, b binary")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of set keys whose similarity is high enough, checked on the whole sets."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,8 +216,10 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 good.append(100 * both >= PERCENT * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    possible = attached(pairs, "size", "sketch").where(near).select("a", "b")
-    return attached(possible, "grams").mapInArrow(check, "a binary, b binary")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("grams").alias(f"{side}_grams")), side)
+    return pairs.mapInArrow(check, "a binary, b binary")
 
 
 def _reachable() -> Column:
@@ -203,24 +262,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     pairs = tokens.join(heads, "token").select(F.col("key").alias("a"), F.col("head.key").alias("b"), "head.own").distinct()
     pairs.write.parquet(f"{folder}/heads")
     pairs = spark.read.parquet(f"{folder}/heads")
-    linked(pairs.where("a != b").select("a", "b"), sets).write.parquet(f"{folder}/head-links")
+    single = sets.select("key", "size", (F.col("size") - F.col("own")).alias("shared"), F.col("key").alias("component"), F.xxhash64("key").alias("group"))
+    _linked(_candidates(pairs.where("a != b").select(F.col("a").alias("key"), F.xxhash64("b").alias("other")), single, sets), sets).write.parquet(f"{folder}/head-links")
     links = spark.read.parquet(f"{folder}/head-links")
     labels = components(links, f"{folder}/head-components").withColumnRenamed("node", "key")
 
     # Groups of similar sets: those linked so far, or else with the same head,
     # some GROUP of nearly one size at a time.
     near = pairs.groupBy(F.col("a").alias("key")).agg(F.min(F.struct("own", "b"))["b"].alias("head")).join(labels, "key", "left")
-    near = near.join(sets.select("key", "size", (F.col("size") - F.col("own")).alias("shared")), "key").select(
+    near = near.join(single.select("key", "size", "shared"), "key").select(
         "key",
         "size",
         "shared",
         F.coalesce("component", "key").alias("component"),
-        F.concat_ws("-", F.hex(F.coalesce("component", "head")), F.col("component").isNull().cast("string"), F.floor(F.log("size") * 50)).alias("near"),
+        F.xxhash64(F.coalesce("component", "head"), F.col("component").isNull(), F.floor(F.log("size") * 50)).alias("near"),
     )
     parts = near.groupBy("near").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    number = F.pmod(F.xxhash64("key"), F.col("parts")).cast("string")
+    number = F.pmod(F.xxhash64("key"), "parts")
     near.join(parts, "near").select(
-        "key", "size", "shared", "component", F.concat_ws("-", "near", number).alias("group")
+        "key", "size", "shared", "component", F.xxhash64("near", number).alias("group")
     ).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
@@ -231,18 +291,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     apart = (F.col("component") != F.col("least")) | (F.col("component") != F.col("most"))
     met = placed.join(matrix, "token").where(apart & (F.col("group") <= F.col("other")) & _reachable()).select("key", "other").distinct()
-    unions = sets.select("key", F.explode("sketch").alias("token")).join(members, "key").select(F.col("group").alias("other"), "token").distinct()
-    bounds = (
-        met.join(sets.select("key", "sketch"), "key")
-        .select("key", "other", F.size("sketch").alias("n"), F.explode("sketch").alias("token"))
-        .join(unions, ["other", "token"])
-        .groupBy("key", "other")
-        .agg(F.count("*").alias("held"), F.first("n").alias("n"))
-    )
-    opened = bounds.where("2 * held >= n").select("key", "other").join(members.drop("group"), "key")
-    inside = members.select(F.col("group").alias("other"), *[F.col(c).alias(f"b_{c}") for c in ("key", "component", "size", "shared")])
-    pairs = opened.join(inside.withColumnRenamed("b_key", "b"), "other").where((F.col("component") != F.col("b_component")) & _reachable()).select(F.col("key").alias("a"), "b")
-    linked(pairs, sets).write.parquet(f"{folder}/cross-links")
+    met.write.parquet(f"{folder}/met")
+    _linked(_candidates(spark.read.parquet(f"{folder}/met"), members, sets), sets).write.parquet(f"{folder}/cross-links")
     labels = components(links.union(spark.read.parquet(f"{folder}/cross-links")), f"{folder}/components")
 
     names = rows.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("lowest"))
