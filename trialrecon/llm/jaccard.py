@@ -284,13 +284,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    # The matrix says which groups hold a token; a set meets those that hold one of its rare tokens.
-    placed = tokens.join(members, "key")
-    matrix = placed.groupBy("token", F.col("group").alias("other")).agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.min("size").alias("b_size"), F.max("shared").alias("b_shared")
-    )
-    apart = (F.col("component") != F.col("least")) | (F.col("component") != F.col("most"))
-    met = placed.join(matrix, "token").where(apart & (F.col("group") <= F.col("other")) & _reachable()).select("key", "other").distinct()
+    # The matrix says which groups hold a token. Groups meet that share a rare token,
+    # and then those sets of the one that the sizes and components of the other allow.
+    traits = (F.min("component").alias("least"), F.max("component").alias("most"), F.min("size").alias("size"), F.max("shared").alias("shared"))
+    matrix = tokens.join(members, "key").groupBy("token", "group").agg(*traits)
+
+    def others(groups: DataFrame) -> DataFrame:
+        return groups.withColumnsRenamed({"group": "other", **{c: f"b_{c}" for c in ("least", "most", "size", "shared")}})
+
+    joined = (F.col("least") == F.col("most")) & (F.col("least") == F.col("b_least")) & (F.col("most") == F.col("b_most"))
+    shared = matrix.join(others(matrix), "token").where((F.col("group") <= F.col("other")) & ~joined & _reachable())
+    apart = (F.col("component") != F.col("b_least")) | (F.col("component") != F.col("b_most"))
+    met = shared.select("group", "other").distinct().join(members, "group").join(others(members.groupBy("group").agg(*traits)), "other")
+    met = met.where(apart & _reachable()).select("key", "other")
     met.write.parquet(f"{folder}/met")
     _linked(_candidates(spark.read.parquet(f"{folder}/met"), members, sets), sets).write.parquet(f"{folder}/cross-links")
     labels = components(links.union(spark.read.parquet(f"{folder}/cross-links")), f"{folder}/components")
