@@ -12,17 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name``: ``<tables_dir>/<name>.parquet``, or a folder of that name."""
+def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location of table ``name``: ``<tables_dir>/<name>.parquet``, or a folder of that name.
+
+    Spark's own file system looks it up, so any store that Spark reads will do.
+    """
     single = os.path.join(tables_dir, f"{name}.parquet")
-    if "://" in tables_dir or os.path.exists(single):
-        return single
-    return os.path.join(tables_dir, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(single)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+    return single if found else os.path.join(tables_dir, name)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """Read one table, keeping only ``columns`` when given."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(spark, tables_dir, name))
     return df.select(*columns) if columns else df
 
 
