@@ -110,8 +110,11 @@ def test_report_bundle_writes_every_table(spark, tmp_path):
     written = {r.table: r.rows for r in exports.report_bundle(spark, folder, out).collect()}
     assert set(written) == {
         "tasks", "observations", "program_progress", "team_progress_header", "overall_totals",
-        "team_statistics", "conflicts", "conflict_status", "team_detail",
+        "team_statistics", "conflicts", "conflict_status", "team_detail", "joined", "merged",
     }
+    assert written["merged"] == written["joined"] == jobs.merged_detail(spark, folder).count()
+    teams = exports.read_team_detail(spark, os.path.join(out, "team_detail"))
+    assert [*teams.columns[:-1], "Team"] == spark.read.parquet(os.path.join(out, "merged")).columns
     assert written["program_progress"] == jobs.program_progress(spark, folder).count()
     assert written["conflicts"] == jobs.conflict_report(spark, folder).count()
     assert written["team_detail"] == jobs.matched_detail(spark, folder).count()
@@ -127,7 +130,9 @@ def test_team_partition_rows_keep_task_then_observation_order(spark, tmp_path):
     out = str(tmp_path / "detail")
     exports.team_detail_export(spark, folder, out)
     order = ["file_id", "row_no", "tag_pos", "task_pos", "obs_file_id", "obs_row_no", "obs_prog_pos"]
-    for team_dir in glob.glob(os.path.join(out, "team=*")):
+    folders = glob.glob(os.path.join(out, "team_key=*"))
+    assert folders
+    for team_dir in folders:
         parts = sorted(glob.glob(os.path.join(team_dir, "*.parquet")))
         keys = []
         for part in parts:

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialrecon.functions.numeric import nan_to_null
-from trialrecon.functions.text import partition_label
+from trialrecon.functions.text import partition_label, strip_ws
 from trialrecon.operators import metrics, normalize, reconcile
 from trialrecon.operators.fill import DEFAULT_BLOCK_ROWS, fill_down
+from trialrecon.plans import workbooks
 from trialrecon.session import run_dir
 from trialrecon.sources import tables
-from trialrecon.spec import ColumnMap
+from trialrecon.spec import TASKS_ORIGIN, ColumnMap
 
 DETAIL_ORDER = reconcile.DETAIL_ORDER
 #: Stands before the team in folder names.
 TEAM_MARK = "t"
 
 
-def write_team_detail(detail: DataFrame, out_dir: str) -> None:
+def write_team_detail(detail: DataFrame, out_dir: str, column_map: ColumnMap | None = None) -> None:
     """Write matched detail as one partition folder per team, without the team column.
 
     Rows are range-partitioned on (team, task order, observation order) and
@@ -29,16 +31,14 @@ def write_team_detail(detail: DataFrame, out_dir: str) -> None:
     observation order. Teams without rows get no folder; teams that differ
     only in padding or case get separate folders. Folder names hold the team
     after ``TEAM_MARK``, so an empty name stays a name and ``007`` stays text;
-    :func:`read_team_detail` restores them. ``out_dir`` must not exist.
+    :func:`read_team_detail` restores them. With ``column_map`` the files hold
+    its columns. ``out_dir`` must not exist.
     """
-    (
-        detail.repartitionByRange("team", *DETAIL_ORDER)
-        .sortWithinPartitions("team", *DETAIL_ORDER)
-        .withColumn("team_key", F.concat(F.lit(TEAM_MARK), "team"))
-        .drop("team")
-        .write.partitionBy("team_key")
-        .parquet(out_dir)
-    )
+    keyed = detail.withColumn("team_key", F.concat(F.lit(TEAM_MARK), "team")).drop("team")
+    rows = keyed.repartitionByRange("team_key", *DETAIL_ORDER).sortWithinPartitions("team_key", *DETAIL_ORDER)
+    if column_map:
+        rows = column_map.apply(rows, keep=("team_key",))
+    rows.write.partitionBy("team_key").parquet(out_dir)
 
 
 def read_team_detail(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -138,55 +138,73 @@ def write_report(df: DataFrame, out_dir: str, name: str) -> str:
     return path
 
 
+def write_reports(
+    spark: SparkSession, task_rows: DataFrame, obs_rows: DataFrame, column_map: ColumnMap, out_dir: str
+) -> dict[str, str]:
+    """Reconcile task and observation rows and write every report table; returns the path of each.
+
+    The normalised inputs and the joined rows are written first and read back,
+    so each report starts from stored rows instead of repeating the fill, the
+    splits and the join (and a lost executor costs a re-read, not a
+    recomputation). Teams and programmes ascend in what is written, and task
+    conflicts come before observation conflicts.
+
+    Tables: ``tasks`` and ``observations`` (normalised), ``joined`` (with all
+    columns), ``merged`` (the joined rows in the columns of ``column_map``),
+    ``team_detail`` (the same columns but for the team, one partition per
+    team), ``program_progress``, ``team_progress_header``, ``overall_totals``,
+    ``team_statistics``, ``conflicts`` and ``conflict_status``.
+    """
+    paths = {}
+
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        paths[name] = write_report(rows, out_dir, name)
+        return spark.read.parquet(paths[name])
+
+    tasks = save("tasks", normalize.normalize_tasks(task_rows))
+    observations = save("observations", normalize.normalize_observations(obs_rows))
+    progress = save("program_progress", metrics.program_progress(tasks, observations).orderBy("team", "program"))
+    save("team_progress_header", metrics.team_progress_header(progress).orderBy("team", "program"))
+    save("overall_totals", metrics.overall_totals(tasks, observations))
+    save("team_statistics", metrics.team_statistics(tasks, observations).orderBy("team"))
+    conflicts = reconcile.conflict_rows(tasks, observations)
+    conflicts = save("conflicts", conflicts.orderBy(F.col("origin") != TASKS_ORIGIN, "file_id", "row_no", "side_pos"))
+    save("conflict_status", reconcile.conflict_status(conflicts))
+    joined = save("joined", reconcile.merged_detail(tasks, observations).withColumn("tags", F.col("team")))
+    save("merged", column_map.apply(joined.orderBy(*DETAIL_ORDER)))
+    paths["team_detail"] = os.path.join(out_dir, "team_detail")
+    listed = joined.where(F.col("team").isNotNull() & (strip_ws("program") != ""))
+    write_team_detail(listed, paths["team_detail"], column_map.without("tags"))
+    return paths
+
+
 def report_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole merge job: normalise once, then write every report table of the run.
-
-    The two normalised inputs are written first and read back, so each report
-    starts from stored rows instead of repeating the fill and the splits (and
-    a lost executor costs a re-read, not a recomputation). Written under
-    ``out_dir`` (by default a fresh folder under ``spark.checkpoint.dir``):
-    ``tasks`` and ``observations`` (normalised), ``program_progress``,
-    ``team_progress_header``, ``overall_totals``, ``team_statistics``,
-    ``conflicts``, ``conflict_status`` and ``team_detail`` (one partition per
-    team). Returns one row per written table with its path and row count.
+    """The whole merge job: every table of :func:`write_reports`, under ``out_dir``.
+
+    By default that is a fresh folder under ``spark.checkpoint.dir``. Returns one
+    row per written table with its path and row count.
     """
-    out_dir = out_dir or run_dir(spark, "report_bundle")
-    tasks_path = write_report(normalize.normalize_tasks(tables.task_rows(spark, tables_dir)), out_dir, "tasks")
-    obs_path = write_report(
-        normalize.normalize_observations(tables.obs_rows(spark, tables_dir)), out_dir, "observations"
-    )
-    tasks = spark.read.parquet(tasks_path)
-    observations = spark.read.parquet(obs_path)
-    progress_path = write_report(metrics.program_progress(tasks, observations), out_dir, "program_progress")
-    conflicts_path = write_report(reconcile.conflict_rows(tasks, observations), out_dir, "conflicts")
-    paths = {
-        "tasks": tasks_path,
-        "observations": obs_path,
-        "program_progress": progress_path,
-        "team_progress_header": write_report(
-            metrics.team_progress_header(spark.read.parquet(progress_path)), out_dir, "team_progress_header"
-        ),
-        "overall_totals": write_report(metrics.overall_totals(tasks, observations), out_dir, "overall_totals"),
-        "team_statistics": write_report(metrics.team_statistics(tasks, observations), out_dir, "team_statistics"),
-        "conflicts": conflicts_path,
-        "conflict_status": write_report(
-            reconcile.conflict_status(spark.read.parquet(conflicts_path)), out_dir, "conflict_status"
-        ),
-    }
-    detail_path = os.path.join(out_dir, "team_detail")
-    write_team_detail(reconcile.matched_detail(tasks, observations), detail_path)
+    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "report")
+    task_rows, obs_rows = tables.task_rows(spark, tables_dir), tables.obs_rows(spark, tables_dir)
+    paths = write_reports(spark, task_rows, obs_rows, column_map, out_dir or run_dir(spark, "report_bundle"))
     counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
-        )
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
         for name, path in paths.items()
     ]
-    counts.append(
-        spark.read.parquet(detail_path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("team_detail").alias("table"), F.lit(detail_path).alias("path"), "rows"
-        )
-    )
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+    return reduce(DataFrame.unionByName, counts)
+
+
+def all_uploads_progress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Progress per team and programme over table exports and raw workbooks together.
+
+    Workbooks that pass the checks of the ingest take part; the others are listed
+    in ``workbooks/quarantine`` with their reason. All tables of
+    :func:`write_reports` are written under ``out_dir`` from the same input.
+    """
+    out_dir = out_dir or run_dir(spark, "all_uploads_progress")
+    books = os.path.join(out_dir, "workbooks")
+    workbooks.ingest_all_workbooks(spark, tables_dir, books, "tasks", "observations")
+    task_rows = tables.task_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "tasks")))
+    obs_rows = tables.obs_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "observations")))
+    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "report")
+    return spark.read.parquet(write_reports(spark, task_rows, obs_rows, column_map, out_dir)["program_progress"])

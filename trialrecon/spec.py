@@ -103,6 +103,10 @@ class ColumnMap:
         )
         return cls(tuple(sorted((r.position, r.new_name, r.old_name) for r in rows)))
 
+    def without(self, old_name: str) -> ColumnMap:
+        """The same map but for the columns fed by ``old_name``."""
+        return ColumnMap(tuple(e for e in self.entries if e[2] != old_name))
+
     def apply(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """One projection: ``keep`` columns first, then the mapped ones in position order.
 
