@@ -176,26 +176,24 @@ def program_colors(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return programs.select("program", key_color(F.col("program")).alias("colour"))
 
 
-def team_counts_from_parts(pairs: DataFrame, observed: DataFrame, distinct) -> DataFrame:
-    """Per team: matched programmes and units, from distinct parts.
+def team_counts_from_parts(pairs: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per team: matched programmes and distinct units, from distinct parts.
 
     ``pairs`` are the planned (team, program) pairs; ``observed`` the
     distinct observed (program, unit_id) pairs, with a null unit where a
-    programme was observed without one; ``distinct`` counts distinct values
-    (exactly or approximately, ignoring nulls). One join and one aggregation:
-    a team's matched programmes are the programmes it meets in ``observed``.
+    programme was observed without one. Programmes are counted on the pairs
+    themselves; only the units need the join with ``observed``.
     """
-    teams = pairs.select("team").distinct()
-    counts = (
-        pairs.join(observed, "program")
+    matched = pairs.join(observed.select("program", F.lit(1).alias("seen")).distinct(), "program", "left")
+    programs = matched.groupBy("team").agg(F.count("seen").alias("program_count"))
+    units = (
+        pairs.join(observed.where(F.col("unit_id").isNotNull()), "program")
+        .select("team", "unit_id")
+        .distinct()
         .groupBy("team")
-        .agg(distinct("program").alias("program_count"), distinct("unit_id").alias("unit_count"))
-    )
-    return teams.join(counts, "team", "left").select(
-        "team",
-        F.coalesce("program_count", F.lit(0)).cast("long").alias("program_count"),
-        F.coalesce("unit_count", F.lit(0)).cast("long").alias("unit_count"),
+        .agg(F.count("*").alias("unit_count"))
     )
+    return programs.join(units, "team", "left").select("team", "program_count", F.coalesce("unit_count", F.lit(0)).cast("long").alias("unit_count"))
 
 
 def observed_programs(observations: DataFrame) -> DataFrame:
@@ -203,11 +201,6 @@ def observed_programs(observations: DataFrame) -> DataFrame:
     return observations.select("program").where(F.col("program").isNotNull()).distinct()
 
 
-def _team_counts(tasks: DataFrame, observations: DataFrame, distinct) -> DataFrame:
-    observed = observations.where(F.col("program").isNotNull()).select("program", "unit_id").distinct()
-    return team_counts_from_parts(team_programs(tasks), observed, distinct)
-
-
 def with_share(counts: DataFrame) -> DataFrame:
     """Add each team's percentage of the summed programme counts (null when the sum is 0)."""
     total = F.sum("program_count").over(Window.partitionBy())
@@ -223,7 +216,8 @@ def team_statistics(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     teams counts once for each. The share is taken over the team table,
     which holds one small row per team.
     """
-    return with_share(_team_counts(tasks, observations, F.count_distinct))
+    observed = observations.where(F.col("program").isNotNull()).select("program", "unit_id").distinct()
+    return with_share(team_counts_from_parts(team_programs(tasks), observed))
 
 
 # Sketch size for approximate distinct counts: 2**14 registers, about 0.8%
