@@ -139,6 +139,23 @@ def test_scores_use_context_and_exact_counts(documents, texts):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_scores_use_every_repeated_phrase_in_a_large_corpus(spark):
+    """Each phrase occurs twice, which is less than a millionth of all words."""
+    phrases = [f"left{i} middle{i} right{i}" for i in range(40)]
+    filler = " ".join(f"w{i}" for i in range(1000))
+    rows = [*enumerate(phrases * 2), *((100 + i, " ".join([filler] * 30)) for i in range(80))]
+    found = _by_id(lm_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), F.lit(True)))
+    total, distinct = 80 * 4 + 80 * 30_001, 3 * 40 + 1000 + 1
+    word, end = ((n + 0.1) / (total + 0.1 * (distinct + 1)) for n in (2, 160))
+    # What the model holds for a word that always follows, in steps of an eighth of a power of two.
+    held = 2.0 ** (np.floor(np.log2(1.5 / 2) * 8) / 8)
+    after_one = [held + (1 - held) * p for p in (word, word, end)]
+    expected = [word, after_one[0], *(held + (1 - held) * p for p in after_one[1:])]
+    for i in range(80):
+        assert found[i].train_tokens == total
+        assert found[i].score == pytest.approx(np.log10(expected).sum(), rel=1e-5)
+
+
 def test_trie_probabilities_sum_to_one():
     words, counts = np.array([3, 7, 9], np.uint64), np.array([10, 6, 4])
     pairs, pair_counts = np.array([1, 2, 3, 7], np.uint64), np.array([5, 4, 5, 3])

@@ -1,13 +1,15 @@
 """Score documents with an n-gram language model learnt from the same corpus.
 
-Every word's count is exact over all training documents. Two and three words in
-a row enter the model where they make up more than a fixed share of the corpus,
-which bounds the model however large the corpus grows.
+Every word's count is exact over all training documents, and so is that of every
+two and three words in a row. Those seen twice or more are the model, so it
+grows with the corpus. It is never in one place: counts are added up in shards,
+and each block of documents gets those of its own n-grams, as a trie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,35 +17,125 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from trialrecon.llm.arrays import LOWER, RangeHash, word_bounds
+from trialrecon.llm.arrays import LOWER, RangeHash, mix, word_bounds
 from trialrecon.llm.blocks import Block, Corpus, in_key_order
-from trialrecon.llm.ngram_trie import Trie, build
+from trialrecon.llm.ngram_trie import Trie, build, probability
 from trialrecon.sources.tables import read_table
 
-#: Words and n-grams in the trie have at least this share of all training tokens; so there are at most 1 / share.
-WORD_SHARE = 1e-5
-NGRAM_SHARE = 1e-6
+#: Words and n-grams in the trie occur so often in training, whatever the size of the corpus.
+LEAST = 2
+LENGTH = 3
 SMOOTHING = 0.1
 END = np.uint64(0x5851F42D4C957F2D)
+#: Probabilities are added up over blocks in whole numbers of this fraction.
+UNIT = 2.0**-31
+#: Texts are hashed in pieces of about this size, which needs less memory than whole blocks.
+PIECE_BYTES = 1 << 17
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys of all words and ends, the text of each, and how many tokens precede it there."""
-    starts, ends, row = word_bounds(block.data, block.offsets)
-    words = RangeHash(LOWER[block.data])(starts, ends)
-    counts = np.bincount(row, minlength=len(block.ids)) if len(row) else np.zeros(len(block.ids), int)
-    keys = np.insert(words, np.cumsum(counts), END)
+    texts, size = len(block.ids), len(block.data)
+    cuts = np.unique([0, *np.searchsorted(block.offsets, np.arange(PIECE_BYTES, size, PIECE_BYTES)), texts])
+    words, counts = [], []
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        offsets = block.offsets[a : b + 1]
+        data = block.data[offsets[0] : offsets[-1]]
+        starts, ends, row = word_bounds(data, offsets - offsets[0])
+        words.append(RangeHash(LOWER[data])(starts, ends))
+        counts.append(np.bincount(row, minlength=b - a))
+    counts = np.concatenate(counts)
+    keys = np.insert(np.concatenate(words), np.cumsum(counts), END)
     row = np.repeat(np.arange(len(counts)), counts + 1)
     return keys, row, np.arange(len(keys)) - (np.cumsum(counts + 1) - counts - 1)[row]
 
 
-def _frequent(answers: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that reach the share, sorted, with their counts; their number is bounded by it."""
-    rows = answers.where("length(frequent) > 0").select("frequent", "frequent_counts").collect()
-    keys = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
-    counts = np.frombuffer(b"".join(r[1] for r in rows), np.int64)
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+@dataclass
+class Level:
+    """A block's n-grams of one length: the distinct ``keys``, and which of them ends at each token (-1: none).
+
+    Those with a part that training has less than ``LEAST`` times are left out, as they are no more frequent.
+    """
+
+    keys: np.ndarray
+    place: np.ndarray
+    counts: np.ndarray | None = None
+
+    @property
+    def kept(self) -> np.ndarray:
+        return self.counts >= LEAST
+
+    def last(self) -> np.ndarray:
+        """A token at which each distinct n-gram ends."""
+        token = np.zeros(len(self.keys), np.int64)
+        at = np.flatnonzero(self.place >= 0)
+        token[self.place[at]] = at
+        return token
+
+
+class Grams:
+    """All n-grams of a block, up to one word more than ``answers`` has counts for."""
+
+    def __init__(self, block: Block, answers: list[np.ndarray], shards: int) -> None:
+        tokens, self.row, self.depth = _tokens(block)
+        self.marked = block.marked[self.row]
+        keys, place = np.unique(tokens, return_inverse=True)
+        self.levels = [Level(keys, place)]
+        for n, answer in enumerate(answers[:LENGTH], 1):
+            level = self.levels[-1]
+            level.counts = in_key_order(level.keys, answer, shards)
+            if n == LENGTH:
+                break
+            good = np.append(level.kept, False)[level.place]
+            at = np.flatnonzero(good[1:] & good[:-1] & (self.depth[1:] >= n)) + 1
+            keys, found = np.unique(mix(mix(level.keys[level.place[at - 1]]) + tokens[at]), return_inverse=True)
+            place = np.full(len(tokens), -1)
+            place[at] = found
+            self.levels.append(Level(keys, place))
+
+    def asked(self) -> tuple[np.ndarray, np.ndarray]:
+        """The longest n-grams, and how often the block's training texts have each."""
+        level = self.levels[-1]
+        at = np.flatnonzero(level.place >= 0)
+        return level.keys, np.bincount(level.place[at], self.marked[at], len(level.keys))
+
+    def contexts(self) -> np.ndarray:
+        """Keys of all words and n-grams that others in the model may follow."""
+        return np.concatenate([level.keys[level.kept] for level in self.levels[:-1]])
+
+    def followed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts, and this block's part of the probability that the model holds for what follows each.
+
+        An n-gram's probability is dealt evenly over its occurrences, so that no
+        context has to meet all that follows it in one place.
+        """
+        parts = []
+        for context, level in zip(self.levels, self.levels[1:], strict=False):
+            at = np.flatnonzero(np.append(level.kept, False)[level.place] & self.marked)
+            before, counts = context.place[at - 1], level.counts[level.place[at]]
+            sums = np.bincount(before, probability(counts, context.counts[before]) / counts, len(context.keys))
+            parts.append(sums[context.kept])
+        return self.contexts(), np.rint(np.concatenate(parts) / UNIT)
+
+    def trie(self, followed: np.ndarray) -> Trie:
+        """The model's part for this block; ``followed`` has the sums over all blocks, by context."""
+        words = self.levels[0]
+        number = np.cumsum(words.kept) - 1
+        size = np.uint64(words.kept.sum())
+        rank, order, levels, rests = number, np.flatnonzero(words.kept), [], []
+        for context, level in zip(self.levels, self.levels[1:], strict=False):
+            sums, followed = np.split(followed, [int(context.kept.sum())])
+            rest = np.ones(len(context.keys))
+            rest[context.kept] = 1 - sums * UNIT
+            rests.append(rest[order].clip(0).astype(np.float32))
+            kept, token = np.flatnonzero(level.kept), level.last()[level.kept]
+            values = rank[context.place[token - 1]].astype(np.uint64) * size + number[words.place[token]].astype(np.uint64)
+            by_value = np.argsort(values)
+            order = kept[by_value]
+            rank = np.full(len(level.keys), -1)
+            rank[order] = np.arange(len(order))
+            levels.append((values[by_value], level.counts[order]))
+        return Trie(build(words.keys[words.kept], words.counts[words.kept], levels, rests))
 
 
 def score_documents(documents: DataFrame, train: Column) -> DataFrame:
@@ -54,63 +146,35 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     or empty text is its end alone. Without training rows every word is
     unknown. Repeated rows count as often as they occur.
     """
-    spark = documents.sparkSession
     corpus = Corpus(documents, "language_model", F.coalesce(train, F.lit(False)))
     shards, id_type = corpus.shards, to_arrow_type(documents.schema["doc_id"].dataType)
 
-    def tokens(block: Block, _: list) -> tuple[np.ndarray, np.ndarray]:
-        keys, row, _ = _tokens(block)
-        distinct, place = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(place, block.marked[row], len(distinct))
-
-    def size(block: Block, _: list) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays([pa.array([int(block.marked[_tokens(block)[1]].sum())])], ["n"])
-
-    total = corpus.map(size, "n long").agg(F.sum("n")).first()[0] or 0
-    seen = corpus.ask(tokens, frequent=max(2, total * WORD_SHARE))
-    known = seen.agg(F.sum("seen")).first()[0] or 0
-    words, word_counts = _frequent(seen)
-    common = spark.sparkContext.broadcast(words)
-
-    def ngrams(block: Block, _: list) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs and triples of frequent words as one number each, triples from the square of their count on."""
-        n = np.uint64(len(common.value))
-        keys, row, depth = _tokens(block)
-        if not n:
-            return keys[:0], keys[:0]
-        place = np.minimum(np.searchsorted(common.value, keys), len(common.value) - 1)
-        good = (common.value[place] == keys) & block.marked[row]
-        place = place.astype(np.uint64)
-        two = np.flatnonzero(good[1:] & good[:-1] & (depth[1:] > 0)) + 1
-        three = np.flatnonzero(good[2:] & good[1:-1] & good[:-2] & (depth[2:] > 1)) + 2
-        pairs = place[two - 1] * n + place[two]
-        triples = (place[three - 2] * n + place[three - 1]) * n + place[three] + n * n
-        return np.unique(np.concatenate([pairs, triples]), return_counts=True)
-
-    found, counts = _frequent(corpus.ask(ngrams, most=1, frequent=max(2, total * NGRAM_SHARE)))
-    n = len(words)
-    split = int(np.searchsorted(found, n * n))
-    pairs, triples, triple_counts = found[:split], found[split:] - np.uint64(n * n), counts[split:]
-    if len(triples):
-        # A triple is at least as rare as its first pair, so the pair is there; its place is the context.
-        context = np.searchsorted(pairs, triples // np.uint64(n)).astype(np.uint64)
-        triples = context * np.uint64(n) + triples % np.uint64(n)
-    model = spark.sparkContext.broadcast(build(words, word_counts, [(pairs, counts[:split]), (triples, triple_counts)]))
+    def longer(block: Block, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return Grams(block, answers, shards).asked()
+
+    def followed(block: Block, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        return Grams(block, answers, shards).followed()
+
+    total, known = corpus.ask(longer).agg(F.sum("total"), F.sum("seen")).first()
+    total, known = int(total or 0), known or 0
+    for _ in range(1, LENGTH):
+        corpus.ask(longer)
+    corpus.ask(followed)
 
     def score(block: Block, answers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys, row, depth = _tokens(block)
-        distinct, place = np.unique(keys, return_inverse=True)
-        count = in_key_order(distinct, answers[0], shards)[place]
+        grams = Grams(block, answers, shards)
+        words, row = grams.levels[0], grams.row
+        count = words.counts[words.place]
         single = (count + SMOOTHING) / (total + SMOOTHING * (known + 1))
-        trie = _trie(model)
-        p = trie.probabilities(trie.word_ids(distinct)[place], single, depth)
+        trie = grams.trie(in_key_order(grams.contexts(), answers[LENGTH], shards))
+        p = trie.probabilities(trie.word_ids(words.keys)[words.place], single, grams.depth)
         rows = len(block.ids)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(block.ids, id_type),
                 pa.array(np.bincount(row, minlength=rows)),
                 pa.array(np.bincount(row, count > 0, rows).astype(np.int64)),
-                pa.array([int(total)] * rows, pa.int64()),
+                pa.array([total] * rows, pa.int64()),
                 pa.array(np.bincount(row, np.log10(single), rows)),
                 pa.array(np.bincount(row, np.log10(p), rows)),
             ],
@@ -121,18 +185,6 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
     return corpus.map(score, schema)
 
 
-_open: dict[int, Trie] = {}
-
-
-def _trie(model) -> Trie:
-    """The broadcast model, mapped once in each Python process."""
-    key = id(model.value)
-    if key not in _open:
-        _open.clear()
-        _open[key] = Trie(model.value)
-    return _open[key]
-
-
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document's wording is; a tenth of the documents, by their id, is held out of the training."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0

@@ -85,14 +85,23 @@ def _quantise(p: np.ndarray) -> np.ndarray:
 _VALUES = 2.0 ** (-np.arange(256) / STEP)
 
 
-def build(words: np.ndarray, word_counts: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
-    """The model as bytes. ``words`` are sorted keys; each level has sorted ``context * len(words) + word`` and counts."""
+def probability(counts: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """What the model holds for n-grams with these counts, after contexts with those."""
+    return _VALUES[_quantise((counts - DISCOUNT) / contexts)]
+
+
+def build(words: np.ndarray, word_counts: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], rests: list[np.ndarray] | None = None) -> bytes:
+    """The model as bytes. ``words`` are sorted keys; each level has sorted ``context * len(words) + word`` and counts.
+
+    ``rests`` has, for each level, the probability that every context leaves to
+    shorter ones. It is needed where the levels are a part of a larger model.
+    """
     sections, contexts = [words], word_counts
-    for keys, counts in levels:
+    for i, (keys, counts) in enumerate(levels):
         size = np.uint64(max(len(words), 1))
         context = (keys // size).astype(np.int64)
         shares = _quantise((counts - DISCOUNT) / contexts[context]) if len(keys) else np.zeros(0, np.uint8)
-        rest = 1 - np.bincount(context, _VALUES[shares], len(contexts))
+        rest = rests[i] if rests else 1 - np.bincount(context, _VALUES[shares], len(contexts))
         sections += [*EliasFano.pack(keys, len(contexts) * len(words)), shares, rest.clip(0).astype(np.float32)]
         contexts = counts
     head = np.array([len(sections), *[x for s in sections for x in (ord(s.dtype.char), len(s))]], np.int64)
@@ -147,7 +156,8 @@ class Trie:
             both = known[ids[known] >= 0]
             for part in np.array_split(both, len(both) // (1 << 17) + 1):
                 keys = context[part].astype(np.uint64) * np.uint64(len(self.words)) + ids[part].astype(np.uint64)
-                place = before[part] = level.find(keys)
+                keys, same = np.unique(keys, return_inverse=True)
+                place = before[part] = level.find(keys)[same]
                 hit = place >= 0
                 p[part[hit]] += _VALUES[shares[place[hit]]]
         return p
