@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trialrecon.llm.bpe import read_ranks
 from trialrecon.llm.digest_index import exact_duplicates
 from trialrecon.llm.jaccard import near_duplicates
-from trialrecon.llm.language import UNKNOWN, identify_languages, learn_languages
+from trialrecon.llm.language import UNKNOWN, identify_languages, learn_languages, lettered
 from trialrecon.llm.packing import pack_documents
 from trialrecon.llm.personal_data import find_personal_data, learn_personal_data
 from trialrecon.session import run_dir
@@ -22,8 +22,14 @@ from trialrecon.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any language, such as empty ones, and fill in missing languages."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without any language, such as empty ones, and fill in missing languages.
+
+    Where no document names its language, none is filled in and every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(lettered())
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trialrecon.llm import bpe, digest_index, jaccard, language, lm_score, ngram_trie, packing, personal_data, repeats, url_filter, vector_search
 from trialrecon.session import run_dir
 
@@ -186,6 +187,17 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert [found[i].lang_pred for i in (99, 100, 101)] == ["und"] * 3
 
 
+def test_a_sample_of_a_very_large_table_has_its_size(spark):
+    assert 350 < len(language.sample(spark.range(600_000_000).withColumnRenamed("id", "doc_id"), 500)) < 650
+    assert len(language.sample(spark.range(300).withColumnRenamed("id", "doc_id"), 500)) == 300
+
+
+def test_texts_stay_where_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "ü", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {tuple(r) for r in kept.collect()} == {(1, "some words", None), (4, "ü", None)}
+
+
 def test_personal_data_patterns_tagger_and_mask(spark):
     """All addresses and numbers are made up."""
     draw = random.Random(7)

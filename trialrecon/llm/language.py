@@ -125,8 +125,9 @@ def train(texts: pa.Array, labels: list[str], seed: int = 0) -> Model:
 def sample(documents: DataFrame, size: int = SAMPLE) -> pa.Table:
     """About ``size`` whole rows of ``documents``, chosen by the hash of their id; twice as many at most."""
     count = documents.count()
-    share = int(1_000_000 * min(1.0, size / max(count, 1)))
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    # The hash is one of 2**64 numbers from -2**63 on, so the share is above nothing for any count.
+    last = -(2**63) + 2**64 * min(size, count) // max(count, 1) - 1
+    chosen = documents.where(F.xxhash64("doc_id") <= max(last, -(2**63)))
     return chosen.limit(2 * size).toArrow()
 
 
@@ -136,6 +137,11 @@ def learn_languages(documents: DataFrame) -> Model:
     return train(table.column("text").combine_chunks(), table.column("lang").to_pylist())
 
 
+def lettered() -> Column:
+    """Whether ``text`` has a letter; false for null."""
+    return F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(documents: DataFrame, model: Model) -> DataFrame:
     """``documents`` with all their columns, and ``lang_pred``, ``lang_score`` and ``lang_runs``.
 
@@ -174,10 +180,9 @@ def identify_languages(documents: DataFrame, model: Model) -> DataFrame:
                 [*kept, "lang_pred", "lang_score", "lang_runs"],
             )
 
-    lettered = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
     documents = documents.drop("lang_pred", "lang_score", "lang_runs", "lettered")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.withColumn("lettered", lettered).mapInArrow(run, f"{fields}, {added}")
+    return documents.withColumn("lettered", lettered()).mapInArrow(run, f"{fields}, {added}")
 
 
 def held_out() -> Column:
