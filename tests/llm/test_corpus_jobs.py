@@ -216,6 +216,18 @@ def test_personal_data_patterns_tagger_and_mask(spark):
     assert sum(any(s.startswith("phone") for s in rows[i].all_spans) for i in range(20)) >= 15
 
 
+def test_rare_personal_data_is_learnt(spark):
+    """One text in 500 has a number; all numbers are made up."""
+    draw = random.Random(8)
+    number = lambda: f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+    rows = [(i, f"the on er {draw.randint(1, 99)} " + (f"+1 {number()} er on the" if i % 500 == 0 else "er on the")) for i in range(30_000)]
+    texts = personal_data.sample(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sum("+1" in t for t in texts) >= 25 and 50 < len(texts) <= 2 * personal_data.SAMPLE
+    tagger = personal_data.train(texts)
+    bare = [f"the on er {number()} er on the" for _ in range(20)]
+    assert sum(any(kind == 3 for kind, _, _ in spans) for spans in personal_data.added_spans(bare, [[] for _ in bare], tagger)) >= 15
+
+
 def test_url_rules_by_host_and_path(spark):
     urls = {
         "https://A.Example.net/en/1?x=/de/": "allow", "http://example.net/de": "block", "http://notexample.com/de/1": "allow", "x://example.com/de/": "block",

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialrecon.llm.arrays import sliced
-from trialrecon.llm.language import sample
 from trialrecon.llm.tagger import Tagger
 from trialrecon.sources.tables import read_table
 
@@ -39,8 +38,10 @@ ADDED = (
     re.compile(r"[0-9](?:[\x20.-]*[0-9]){12,18}"),
     re.compile(r"\(?[0-9][\x20().0-9-]+[0-9]"),
 )
-#: Labelled documents to learn from, about.
-SAMPLE = 400
+#: How spans are altered for training: what is replaced, by what.
+ALTERED = (("@", " @ "), (r"\.", " . "), (r"([0-9]{4})[\x20-]?(?=[0-9])", r"\1."), (r"^\+[0-9]+[\x20.-]*", ""))
+#: Documents to learn from, at most: so many for each kind that the patterns find, and as many without any.
+SAMPLE = 80
 WINDOW, STRIDE = 64, 32
 OTHER = 128
 BATCH_BYTES = 2 << 20
@@ -83,30 +84,37 @@ def _characters(text: str) -> np.ndarray:
     return np.minimum(codes, OTHER).astype(np.int64)
 
 
+def _altered(text: str, spans: list[Span], draw: np.random.Generator) -> tuple[str, list[Span]]:
+    """``text`` with half its spans written in a way that the patterns miss, and where the spans are then."""
+    parts, moved, at, size = [], [], 0, 0
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        if start >= at:
+            span = re.sub(*ALTERED[kind], text[start:end]) if draw.random() < 0.5 else text[start:end]
+            parts += [text[at:start], span]
+            size += start - at + len(span)
+            moved.append((kind, size - len(span), size))
+            at = end
+    return "".join([*parts, text[at:]]), moved
+
+
 def train(texts: list[str], seed: int = 0) -> Tagger | None:
     """A tagger from the patterns' spans in ``texts``; none if they have none.
 
-    Half the phone numbers lose their country code but keep their label, so the
-    tagger learns to do without it.
+    Half the spans are altered but keep their label, such as phone numbers that
+    lose their country code, so the tagger learns what the patterns miss.
     """
     draw = np.random.default_rng(seed)
     windows, labels = [], []
-    for text in texts:
-        spans = pattern_spans(text)
+    for whole in texts:
+        text, spans = _altered(whole, pattern_spans(whole), draw)
         codes, truth = _characters(text), np.zeros(len(text), np.int64)
         for kind, start, end in spans:
             truth[start:end] = kind + 1
-        keep = np.ones(len(text), bool)
-        for kind, start, end in spans:
-            if kind == 3 and draw.random() < 0.5 and (cut := re.match(r"\+[0-9]+[\x20.-]*", text[start:end])):
-                keep[start : start + cut.end()] = False
         centres = [(start + end) // 2 for _, start, end in spans]
         digits = np.flatnonzero((codes >= 48) & (codes < 58))
         centres += draw.choice(digits, min(2, len(digits)), replace=False).tolist()
-        place = np.cumsum(keep)
-        codes, truth = codes[keep], truth[keep]
         for centre in centres:
-            at = int(place[centre]) - int(draw.integers(8, WINDOW - 8))
+            at = int(centre) - int(draw.integers(8, WINDOW - 8))
             inside = slice(max(at, 0), max(at + WINDOW, 0))
             window, label = np.full(WINDOW, 32), np.zeros(WINDOW, np.int64)
             part = codes[inside]
@@ -211,10 +219,29 @@ def find_personal_data(documents: DataFrame, tagger: Tagger | None) -> DataFrame
     return documents.mapInArrow(run, f"{fields}, pattern_spans array<string>, all_spans array<string>, masked string")
 
 
+def sample(documents: DataFrame) -> list[str]:
+    """Texts of ``documents`` (doc_id, text) to learn from: some with each kind of personal data, however rare, and some without.
+
+    Each text goes to one of ``SAMPLE`` places of its kinds by a hash, and the smallest hash takes the place.
+    """
+    keyed = documents.where("text IS NOT NULL").select(F.xxhash64("doc_id", "text").alias("key"), "text")
+
+    def kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, BATCH_BYTES):
+            found = [{kind for kind, _, _ in pattern_spans(t)} or {len(KINDS)} for t in batch.column("text").to_pylist()]
+            rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), pa.array([k for x in found for k in x], pa.int32())], ["key", "kind"])
+
+    places = keyed.mapInArrow(kinds, "key long, kind int").groupBy("kind", F.pmod("key", F.lit(SAMPLE)))
+    chosen = {row.key for row in places.agg(F.min("key").alias("key")).collect()}
+    # Rows that are repeated whole have one key, so there can be more of them than keys.
+    rows = keyed.where(F.col("key").isin(sorted(chosen))).limit(2 * len(chosen)).collect()
+    return [text for _, text in sorted({row.key: row.text for row in rows}.items())]
+
+
 def learn_personal_data(documents: DataFrame) -> Tagger | None:
-    """A tagger from a bounded sample of ``documents`` (doc_id, text)."""
-    table = sample(documents.select("doc_id", "text").where("text IS NOT NULL"), SAMPLE)
-    return train(table.column("text").to_pylist())
+    """A tagger from a bounded sample of ``documents`` (doc_id, text); none if the patterns find nothing in any of them."""
+    return train(sample(documents))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
