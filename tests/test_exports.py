@@ -1,4 +1,4 @@
-"""Written outputs read back, the formatted report against a plain fill, approximate counts."""
+"""Written outputs read back, the formatted log against a plain fill, approximate counts."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def test_odd_team_names_survive_writing(spark, tmp_path):
     assert sorted(r.team for r in exports.read_team_detail(spark, str(tmp_path / "teams")).collect()) == sorted(names)
 
 
-def test_formatted_report_equals_plain_fill(spark):
+def test_mapped_log_equals_plain_fill(spark):
     folder = tables_dir("odd")
     column_map = ColumnMap.from_table(tables.read_table(spark, folder, "column_maps"), "format")
     got = exports.formatted_rows(tables.read_table(spark, folder, "format_rows"), column_map, block_rows=50).toPandas()
@@ -58,11 +58,11 @@ def test_column_map_rejects_missing_sources(spark):
     assert empty.columns == [] and empty.count() == 1
 
 
-def test_merged_report_has_every_detail_row(spark):
+def test_merged_table_has_every_detail_row(spark):
     folder = tables_dir("sf0.001")
-    report = exports.merged_report(spark, folder)
-    assert report.columns[-1] == "Team"
-    assert report.count() == jobs.merged_detail(spark, folder).count()
+    merged = exports.merged_table(spark, folder)
+    assert merged.columns[-1] == "Team"
+    assert merged.count() == jobs.merged_detail(spark, folder).count()
 
 
 def within(estimate, exact):
@@ -104,10 +104,10 @@ def test_workbook_ingest_writes_typed_tables_and_quarantine(spark, tmp_path):
     assert obs.where(F.col("unit_id").endswith(".0")).count() == 0
 
 
-def test_report_bundle_writes_every_table(spark, tmp_path):
+def test_merge_bundle_writes_every_table(spark, tmp_path):
     folder = tables_dir("sf0.001")
     out = str(tmp_path / "bundle")
-    written = {r.table: r.rows for r in exports.report_bundle(spark, folder, out).collect()}
+    written = {r.table: r.rows for r in exports.merge_bundle(spark, folder, out).collect()}
     assert set(written) == {
         "tasks", "observations", "program_progress", "team_progress_header", "overall_totals",
         "team_statistics", "conflicts", "conflict_status", "team_detail", "joined", "merged",
@@ -116,7 +116,7 @@ def test_report_bundle_writes_every_table(spark, tmp_path):
     teams = exports.read_team_detail(spark, os.path.join(out, "team_detail"))
     assert [*teams.columns[:-1], "Team"] == spark.read.parquet(os.path.join(out, "merged")).columns
     assert written["program_progress"] == jobs.program_progress(spark, folder).count()
-    assert written["conflicts"] == jobs.conflict_report(spark, folder).count()
+    assert written["conflicts"] == jobs.conflict_list(spark, folder).count()
     assert written["team_detail"] == jobs.matched_detail(spark, folder).count()
     assert written["overall_totals"] == 1 and written["conflict_status"] == 1
 

@@ -72,10 +72,10 @@ def test_results_do_not_depend_on_partition_count(spark):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         few = row_bag(jobs.program_progress(spark, folder).toPandas())
-        few_conflicts = row_bag(jobs.conflict_report(spark, folder).toPandas())
+        few_conflicts = row_bag(jobs.conflict_list(spark, folder).toPandas())
         spark.conf.set("spark.sql.shuffle.partitions", "29")
         many = row_bag(jobs.program_progress(spark, folder).toPandas())
-        many_conflicts = row_bag(jobs.conflict_report(spark, folder).toPandas())
+        many_conflicts = row_bag(jobs.conflict_list(spark, folder).toPandas())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many and few_conflicts == many_conflicts

@@ -20,7 +20,7 @@ LAZY_JOBS = [
         (jobs, [n for n in dir(jobs) if not n.startswith("_")]),
         (workbooks, ["workbook_scan", "merged_range_expand", "header_promote", "header_inventory",
                      "required_columns_check", "typed_task_cells"]),
-        (exports, ["formatted_report", "merged_report"]),
+        (exports, ["mapped_log", "merged_table"]),
     )
     for name in names
     if callable(getattr(module, name)) and getattr(getattr(module, name), "__module__", "") == module.__name__
@@ -65,3 +65,17 @@ def test_fill_shuffles_observation_rows_once(spark):
     text = plan_text(df)
     # The rows cross the network for the window alone; what joins them is one row for each block.
     assert text.count("REPARTITION_BY_COL") <= 2
+
+
+@pytest.mark.parametrize(
+    "job,scans",
+    [
+        (workbooks.merged_range_expand, 1),
+        (workbooks.required_columns_check, 1),
+        (workbooks.header_promote, 2),
+        (workbooks.typed_task_cells, 3),
+    ],
+    ids=lambda v: getattr(v, "__name__", str(v)),
+)
+def test_cell_tables_are_read_few_times(spark, job, scans):
+    assert len(read_schemas(job(spark, tables_dir("sf0.001")), "sheet_cells")) <= scans

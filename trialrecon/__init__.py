@@ -2,7 +2,7 @@
 
 Planned trial programmes from a task tracker are matched to field
 observations of tractors; the jobs list what is missing on either side and
-report per-team progress toward target engine hours.
+compute per-team progress toward target engine hours.
 """
 
 __version__ = "0.1.0"

@@ -3,7 +3,7 @@
     python -m trialrecon JOB TABLES_DIR OUT_DIR [--master URL] [--format parquet|csv]
 
 ``JOB`` is the name of a job in ``trialrecon.plans`` (for example
-``program_progress``, ``conflict_report`` or ``report_bundle``);
+``program_progress``, ``conflict_list`` or ``merge_bundle``);
 ``python -m trialrecon --list`` prints them.
 """
 

@@ -1,4 +1,4 @@
-"""Numeric expressions for the progress report."""
+"""Numeric expressions for progress figures."""
 
 from __future__ import annotations
 

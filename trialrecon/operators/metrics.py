@@ -157,7 +157,7 @@ def program_progress(tasks: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def team_progress_header(progress: DataFrame) -> DataFrame:
-    """The header block of each team's report: programmes in code-point order, with colour."""
+    """The header block of each team's table: programmes in code-point order, with colour."""
     order = Window.partitionBy("team").orderBy("program")
     return progress.select(
         "team",

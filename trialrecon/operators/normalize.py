@@ -2,7 +2,7 @@
 
 Task-tracker rows become one row per task row, team and programme;
 observation rows become one row per observation and programme, with the unit
-and programme filled down from the rows above, as the field reports leave
+and programme filled down from the rows above, as the field exports leave
 them blank under the first row of a unit's block.
 """
 

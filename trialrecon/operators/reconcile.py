@@ -79,7 +79,7 @@ def merged_detail(
 
 
 def matched_detail(tasks: DataFrame, observations: DataFrame) -> DataFrame:
-    """Joined rows with a team and a non-blank programme: the rows each team's report lists."""
+    """Joined rows with a team and a non-blank programme: the rows listed for each team."""
     return matched_rows(tasks.where(F.col("team").isNotNull()), observations).where(
         strip_ws("program") != ""
     )
@@ -196,7 +196,7 @@ def silent_mismatches(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     """Observation rows neither matched nor listed as conflicts.
 
     The stored programme equals no task, but trimmed of whitespace it is
-    non-empty and equals one, so only padding keeps it out of the report.
+    non-empty and equals one, so only padding keeps it out of the match.
     """
     keys = task_keys(tasks)
     obs = observations.where(F.col("program").isNotNull()).withColumn(

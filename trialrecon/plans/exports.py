@@ -1,4 +1,4 @@
-"""Report outputs written as datasets: per-team detail and the reformatted service log."""
+"""Results written as datasets: per-team detail and the reformatted service log."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def team_detail_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 def formatted_rows(
     format_rows: DataFrame, column_map: ColumnMap, *, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
-    """Service-log rows filled down and mapped to the report's column names and order.
+    """Service-log rows filled down and mapped to the output's column names and order.
 
     Every column, comments included, is filled from the last non-null value
     above within its file (blank unit-level cells repeat the unit's first
@@ -97,7 +97,7 @@ def formatted_rows(
     return column_map.apply(filled, keep=("file_id", "row_no"))
 
 
-def formatted_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mapped_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service log renamed, reordered and filled down by the ``format`` column map."""
     column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "format")
     return formatted_rows(tables.read_table(spark, tables_dir, "format_rows"), column_map)
@@ -111,16 +111,16 @@ def formatted_log(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """
     rows = tables.read_table(spark, tables_dir, "format_rows")
     column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "format")
-    write_report(formatted_rows(rows, column_map), out_dir or run_dir(spark, "formatted_log"), "log")
+    write_table(formatted_rows(rows, column_map), out_dir or run_dir(spark, "formatted_log"), "log")
     for name in ("hours", "defect_hours"):
         rows = rows.withColumn(name, nan_to_null(F.col(name)))
     names = [c for c in rows.columns if c not in ("file_id", "row_no")]
     return fill_down(rows, names, ["file_id"], ["row_no"]).withColumnRenamed("reported_at", "logged_at")
 
 
-def merged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The joined detail in the report's columns (``report`` column map), with its order keys."""
-    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "report")
+def merged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The joined detail in the columns of the merge column map, with its order keys."""
+    column_map = ColumnMap.fed_by(tables.read_table(spark, tables_dir, "column_maps"), "tags")
     tasks = normalize.normalize_tasks(tables.task_rows(spark, tables_dir))
     observations = normalize.normalize_observations(tables.obs_rows(spark, tables_dir))
     pieces = normalize.program_pieces(tables.obs_rows(spark, tables_dir))
@@ -128,23 +128,23 @@ def merged_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_map.apply(detail, keep=tuple(DETAIL_ORDER))
 
 
-def write_report(df: DataFrame, out_dir: str, name: str) -> str:
-    """Save one report table as Parquet under ``out_dir/name``; returns the path.
+def write_table(df: DataFrame, out_dir: str, name: str) -> str:
+    """Save one result table as Parquet under ``out_dir/name``; returns the path.
 
-    An existing table there is an error: report folders are never replaced.
+    An existing table there is an error: result folders are never replaced.
     """
     path = os.path.join(out_dir, name)
     df.write.parquet(path)
     return path
 
 
-def write_reports(
+def write_results(
     spark: SparkSession, task_rows: DataFrame, obs_rows: DataFrame, column_map: ColumnMap, out_dir: str
 ) -> dict[str, str]:
-    """Reconcile task and observation rows and write every report table; returns the path of each.
+    """Reconcile task and observation rows and write every result table; returns the path of each.
 
     The normalised inputs and the joined rows are written first and read back,
-    so each report starts from stored rows instead of repeating the fill, the
+    so each table starts from stored rows instead of repeating the fill, the
     splits and the join (and a lost executor costs a re-read, not a
     recomputation). Teams and programmes ascend in what is written, and task
     conflicts come before observation conflicts.
@@ -158,7 +158,7 @@ def write_reports(
     paths = {}
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        paths[name] = write_report(rows, out_dir, name)
+        paths[name] = write_table(rows, out_dir, name)
         return spark.read.parquet(paths[name])
 
     tasks = save("tasks", normalize.normalize_tasks(task_rows))
@@ -178,15 +178,15 @@ def write_reports(
     return paths
 
 
-def report_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole merge job: every table of :func:`write_reports`, under ``out_dir``.
+def merge_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole merge job: every table of :func:`write_results`, under ``out_dir``.
 
     By default that is a fresh folder under ``spark.checkpoint.dir``. Returns one
     row per written table with its path and row count.
     """
-    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "report")
+    column_map = ColumnMap.fed_by(tables.read_table(spark, tables_dir, "column_maps"), "tags")
     task_rows, obs_rows = tables.task_rows(spark, tables_dir), tables.obs_rows(spark, tables_dir)
-    paths = write_reports(spark, task_rows, obs_rows, column_map, out_dir or run_dir(spark, "report_bundle"))
+    paths = write_results(spark, task_rows, obs_rows, column_map, out_dir or run_dir(spark, "merge_bundle"))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
         for name, path in paths.items()
@@ -199,12 +199,12 @@ def all_uploads_progress(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     Workbooks that pass the checks of the ingest take part; the others are listed
     in ``workbooks/quarantine`` with their reason. All tables of
-    :func:`write_reports` are written under ``out_dir`` from the same input.
+    :func:`write_results` are written under ``out_dir`` from the same input.
     """
     out_dir = out_dir or run_dir(spark, "all_uploads_progress")
     books = os.path.join(out_dir, "workbooks")
     workbooks.ingest_all_workbooks(spark, tables_dir, books, "tasks", "observations")
     task_rows = tables.task_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "tasks")))
     obs_rows = tables.obs_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "observations")))
-    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "report")
-    return spark.read.parquet(write_reports(spark, task_rows, obs_rows, column_map, out_dir)["program_progress"])
+    column_map = ColumnMap.fed_by(tables.read_table(spark, tables_dir, "column_maps"), "tags")
+    return spark.read.parquet(write_results(spark, task_rows, obs_rows, column_map, out_dir)["program_progress"])

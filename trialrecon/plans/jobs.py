@@ -1,4 +1,4 @@
-"""Report jobs over a folder of export tables.
+"""Jobs over a folder of export tables.
 
 Each job takes a Spark session and the folder holding the export tables
 (``task_rows``, ``obs_rows``, ``upload_files`` and so on, one Parquet dataset
@@ -89,11 +89,11 @@ def program_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conflict_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For unmatched programme names, the other side's names that differ only in case or spacing."""
-    return reconcile.conflict_suggestions(conflict_report(spark, tables_dir), distinct_keys(spark, tables_dir))
+    return reconcile.conflict_suggestions(conflict_list(spark, tables_dir), distinct_keys(spark, tables_dir))
 
 
 def matched_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Joined rows with a team and a programme: what each team's report lists."""
+    """Joined rows with a team and a programme: what is listed for each team."""
     return reconcile.matched_detail(_tasks(spark, tables_dir), _observations(spark, tables_dir))
 
 
@@ -101,14 +101,14 @@ def _observation_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.observation_keys(normalize.program_pieces(tables.obs_rows(spark, tables_dir)))
 
 
-def conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conflict_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tasks missing from the observations and observations missing from the tasks."""
     return reconcile.conflict_rows(
         _tasks(spark, tables_dir), _observations(spark, tables_dir), _observation_keys(spark, tables_dir)
     )
 
 
-def current_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conflict list over current deliveries: re-sent observation files replace earlier copies."""
     rows = deliveries.latest_delivery_rows(
         tables.upload_files(spark, tables_dir), tables.obs_rows(spark, tables_dir)
@@ -119,7 +119,7 @@ def current_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conflict_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many conflicts exist, with the "no conflicts" message when there are none."""
-    return reconcile.conflict_status(conflict_report(spark, tables_dir))
+    return reconcile.conflict_status(conflict_list(spark, tables_dir))
 
 
 def tasks_without_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def current_program_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_progress_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each team's report header: programmes in order with colour, tractors, hours, progress."""
+    """Each team's table header: programmes in order with colour, tractors, hours, progress."""
     return metrics.team_progress_header(program_progress(spark, tables_dir))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the report jobs, written for DuckDB over the export tables.
+"""Reference SQL for the jobs, written for DuckDB over the export tables.
 
 Each constant is one self-contained query over views named after the tables
 (``task_rows``, ``obs_rows``, ``upload_files``, ...). They restate each job's
@@ -277,7 +277,7 @@ obs_keys AS (
 ),
 task_keys AS (SELECT DISTINCT task AS k FROM normalized_tasks)"""
 
-CONFLICT_REPORT_SQL = (
+CONFLICT_LIST_SQL = (
     _BASE
     + ","
     + _KEYS
@@ -297,7 +297,7 @@ WHERE {_trim('program')} <> '' AND {_trim('program')} NOT IN (SELECT k FROM task
 
 CONFLICT_STATUS_SQL = f"""
 SELECT conflict_count, CASE WHEN conflict_count = 0 THEN '{NO_CONFLICTS}' END AS status
-FROM (SELECT count(*) AS conflict_count FROM ({CONFLICT_REPORT_SQL}))"""
+FROM (SELECT count(*) AS conflict_count FROM ({CONFLICT_LIST_SQL}))"""
 
 TASKS_WITHOUT_OBSERVATIONS_SQL = (
     _BASE
@@ -543,7 +543,7 @@ SELECT t.file_id, t.row_no, t.tag_pos, t.task_pos, t.team, t.task, t.note, t.des
 FROM normalized_tasks t LEFT JOIN normalized_observations o ON t.task = o.program"""
 )
 
-# The fixed report specification: (output name, input column) in output order,
+# The columns of the merged table: (output name, input column) in output order,
 # for the service-log map and the joined-detail map.
 FORMAT_MAP = [
     ("Tractor model", "model"),
@@ -557,7 +557,7 @@ FORMAT_MAP = [
     ("Defect found at, h", "defect_hours"),
     ("Programme developer", "developer"),
 ]
-REPORT_MAP = [
+MERGED_COLUMNS = [
     ("Tractor model", "model"),
     ("Unit number", "unit_id"),
     ("Trial programme", "program"),
@@ -579,13 +579,13 @@ def _filled(column: str) -> str:
     )
 
 
-FORMATTED_REPORT_SQL = (
+MAPPED_LOG_SQL = (
     "SELECT file_id, row_no, "
     + ", ".join(f'{_filled(old)} AS "{new}"' for new, old in FORMAT_MAP)
     + "\nFROM (SELECT DISTINCT ON (file_id, row_no) * FROM format_rows)"
 )
 
-MERGED_REPORT_SQL = (
+MERGED_TABLE_SQL = (
     _BASE
     + """
 , merged AS (
@@ -595,11 +595,11 @@ MERGED_REPORT_SQL = (
     FROM normalized_tasks t LEFT JOIN normalized_observations o ON t.task = o.program
 )
 SELECT file_id, row_no, tag_pos, task_pos, obs_file_id, obs_row_no, obs_prog_pos, """
-    + ", ".join(f'{old} AS "{new}"' for new, old in REPORT_MAP)
+    + ", ".join(f'{old} AS "{new}"' for new, old in MERGED_COLUMNS)
     + "\nFROM merged"
 )
 
-CURRENT_CONFLICT_REPORT_SQL = (
+CURRENT_CONFLICTS_SQL = (
     "WITH "
     + _LATEST_DELIVERIES
     + ","
@@ -608,5 +608,5 @@ CURRENT_CONFLICT_REPORT_SQL = (
     + _normalized_observations("latest_rows")
     + ","
     + _KEYS
-    + CONFLICT_REPORT_SQL[CONFLICT_REPORT_SQL.index("\nSELECT"):]
+    + CONFLICT_LIST_SQL[CONFLICT_LIST_SQL.index("\nSELECT"):]
 )

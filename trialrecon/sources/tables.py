@@ -35,7 +35,7 @@ def task_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def obs_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Field-observation export rows with the columns the reports use."""
+    """Field-observation export rows with the columns the jobs use."""
     return read_table(
         spark,
         tables_dir,

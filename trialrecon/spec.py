@@ -1,7 +1,7 @@
-"""Constants and the report specification shared by every job.
+"""Constants and column maps shared by every job.
 
 The exports come from a Russian-language task tracker and field service
-reports; the markers and messages below are the literal texts found in (or
+exports; the markers and messages below are the literal texts found in (or
 written to) those files.
 """
 
@@ -24,8 +24,8 @@ PROGRAM_SEPARATOR = "; "
 # Placeholder for an observation without a defect comment.
 NO_COMMENT = "-"
 
-# Conflict origins and reasons: a task missing from the service report, and a
-# service-report programme missing from the tracker.
+# Conflict origins and reasons: a task missing from the service log, and a
+# service-log programme missing from the tracker.
 TASKS_ORIGIN = "БИТРИКС"
 TASKS_REASON = "Нет в служебном отчете"
 OBSERVATIONS_ORIGIN = "СЛУЖЕБНЫЙ"
@@ -103,6 +103,14 @@ class ColumnMap:
         )
         return cls(tuple(sorted((r.position, r.new_name, r.old_name) for r in rows)))
 
+    @classmethod
+    def fed_by(cls, column_maps: DataFrame, old_name: str) -> ColumnMap:
+        """Load the map with an output column for ``old_name``, such as the merge job's by its ``tags``."""
+        names = column_maps.where(F.col("old_name") == old_name).select("map_name").distinct().collect()
+        if len(names) != 1:
+            raise ValueError(f"{len(names)} column maps use {old_name}; one is needed")
+        return cls.from_table(column_maps, names[0].map_name)
+
     def without(self, old_name: str) -> ColumnMap:
         """The same map but for the columns fed by ``old_name``."""
         return ColumnMap(tuple(e for e in self.entries if e[2] != old_name))
@@ -111,7 +119,7 @@ class ColumnMap:
         """One projection: ``keep`` columns first, then the mapped ones in position order.
 
         A source column may feed several outputs. A missing source column is
-        reported up front instead of failing deep inside the plan.
+        named up front instead of failing deep inside the plan.
         """
         missing = sorted({old for _, _, old in self.entries} - set(df.columns))
         if missing:
