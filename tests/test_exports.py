@@ -18,8 +18,8 @@ from support import duckdb_run, row_bag, tables_dir
 
 def test_team_detail_partitions_read_back(spark, tmp_path):
     folder = tables_dir("sf0.001")
-    out = str(tmp_path / "detail")
-    counts = {r.team: r.row_count for r in exports.team_detail_export(spark, folder, out).collect()}
+    out = str(tmp_path / "detail" / "teams")
+    counts = {r.team: r.row_count for r in exports.team_detail_export(spark, folder, str(tmp_path / "detail")).collect()}
     written = exports.read_team_detail(spark, out)
     assert {r.team: r["count"] for r in written.groupBy("team").count().collect()} == counts
     assert sum(f.startswith("team_key=") for f in os.listdir(out)) == len(counts)
@@ -129,6 +129,7 @@ def test_team_partition_rows_keep_task_then_observation_order(spark, tmp_path):
     folder = tables_dir("sf0.001")
     out = str(tmp_path / "detail")
     exports.team_detail_export(spark, folder, out)
+    out = os.path.join(out, "teams")
     order = ["file_id", "row_no", "tag_pos", "task_pos", "obs_file_id", "obs_row_no", "obs_prog_pos"]
     folders = glob.glob(os.path.join(out, "team_key=*"))
     assert folders

@@ -176,24 +176,49 @@ def program_colors(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return programs.select("program", key_color(F.col("program")).alias("colour"))
 
 
-def team_counts_from_parts(pairs: DataFrame, observed: DataFrame) -> DataFrame:
-    """Per team: matched programmes and distinct units, from distinct parts.
+# Bits of the masks that stand for teams: those of a long.
+MASK_BITS = 64
 
-    ``pairs`` are the planned (team, program) pairs; ``observed`` the
-    distinct observed (program, unit_id) pairs, with a null unit where a
-    programme was observed without one. Programmes are counted on the pairs
-    themselves; only the units need the join with ``observed``.
+
+def team_unit_counts(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """Per team with any: the distinct units seen in its programmes (``team, unit_count``).
+
+    ``pairs`` are planned (team, program) pairs; ``units`` hold ``program,
+    unit_id``, repeats allowed, nulls ignored. Teams are numbered, and a
+    programme's teams are the bits of a mask (one more mask for every
+    ``MASK_BITS`` teams). A unit's masks merge by OR, before the shuffle too;
+    equal masks are then counted, and only those counts meet the teams. So no row
+    for a team and a unit is ever built, however many teams share a programme.
     """
-    matched = pairs.join(observed.select("program", F.lit(1).alias("seen")).distinct(), "program", "left")
-    programs = matched.groupBy("team").agg(F.count("seen").alias("program_count"))
-    units = (
-        pairs.join(observed.where(F.col("unit_id").isNotNull()), "program")
-        .select("team", "unit_id")
-        .distinct()
-        .groupBy("team")
-        .agg(F.count("*").alias("unit_count"))
+    place = F.row_number().over(Window.orderBy("team")) - 1
+    teams = pairs.select("team").distinct().select(
+        "team", F.floor(place / MASK_BITS).alias("block"), (place % MASK_BITS).alias("bit")
+    )
+    masks = pairs.join(teams, "team").groupBy("program", "block").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
+    of_units = (
+        units.where(F.col("unit_id").isNotNull())
+        .join(masks, "program")
+        .groupBy("unit_id", "block")
+        .agg(F.bit_or("mask").alias("mask"))
+    )
+    alike = of_units.groupBy("block", "mask").agg(F.count(F.lit(1)).alias("units"))
+    bits = alike.select("block", "mask", "units", F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1))).alias("bit"))
+    counts = bits.where("getbit(mask, bit) = 1").groupBy("block", "bit").agg(F.sum("units").alias("unit_count"))
+    return counts.join(teams, ["block", "bit"]).select("team", "unit_count")
+
+
+def team_counts_from_parts(pairs: DataFrame, units: DataFrame, programs: DataFrame) -> DataFrame:
+    """Per team: matched programmes and distinct units.
+
+    ``pairs`` are the planned (team, program) pairs, ``units`` the observed
+    ``program, unit_id`` and ``programs`` the distinct observed programmes,
+    those without a unit included.
+    """
+    matched = pairs.join(programs.select("program", F.lit(1).alias("seen")), "program", "left")
+    counts = matched.groupBy("team").agg(F.count("seen").alias("program_count"))
+    return counts.join(team_unit_counts(pairs, units), "team", "left").select(
+        "team", "program_count", F.coalesce("unit_count", F.lit(0)).cast("long").alias("unit_count")
     )
-    return programs.join(units, "team", "left").select("team", "program_count", F.coalesce("unit_count", F.lit(0)).cast("long").alias("unit_count"))
 
 
 def observed_programs(observations: DataFrame) -> DataFrame:
@@ -209,15 +234,16 @@ def with_share(counts: DataFrame) -> DataFrame:
     )
 
 
-def team_statistics(tasks: DataFrame, observations: DataFrame) -> DataFrame:
+def team_statistics(tasks: DataFrame, observations: DataFrame, programs: DataFrame | None = None) -> DataFrame:
     """Per team: distinct matched programmes and units, and its share of all programme counts.
 
     A team with only unmatched tasks shows 0 and 0. A programme shared by
     teams counts once for each. The share is taken over the team table,
-    which holds one small row per team.
+    which holds one small row per team. ``programs`` may give the observed
+    programmes (a ``program`` column), where they are at hand without filling down.
     """
-    observed = observations.where(F.col("program").isNotNull()).select("program", "unit_id").distinct()
-    return with_share(team_counts_from_parts(team_programs(tasks), observed))
+    seen = observed_programs(observations if programs is None else programs)
+    return with_share(team_counts_from_parts(team_programs(tasks), observations.select("program", "unit_id"), seen))
 
 
 # Sketch size for approximate distinct counts: 2**14 registers, about 0.8%

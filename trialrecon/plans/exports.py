@@ -8,14 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialrecon.functions.numeric import nan_to_null
 from trialrecon.functions.text import partition_label, strip_ws
 from trialrecon.operators import metrics, normalize, reconcile
-from trialrecon.operators.fill import DEFAULT_BLOCK_ROWS, fill_down
+from trialrecon.operators.fill import DEFAULT_BLOCK_ROWS
+from trialrecon.operators.logs import fill_log, fill_sheet_log
 from trialrecon.plans import workbooks
 from trialrecon.session import run_dir
-from trialrecon.sources import tables
-from trialrecon.spec import TASKS_ORIGIN, ColumnMap
+from trialrecon.sources import tables, workbook
+from trialrecon.spec import KIND_COLUMNS, TASKS_ORIGIN, ColumnMap
 
 DETAIL_ORDER = reconcile.DETAIL_ORDER
 #: Stands before the team in folder names.
@@ -61,61 +61,77 @@ def team_labels(counts: DataFrame) -> DataFrame:
 def team_detail_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each team's matched detail to its own partition; return label and row count per team.
 
-    The counts come from the pre-aggregated sides (task rows x observation
+    Under ``out_dir``, ``joined`` holds the detail as it leaves the join and ``teams``
+    the partitions: their bounds are sampled from stored rows, not from a second
+    join. The counts come from the pre-aggregated sides (task rows x observation
     rows per programme), not from re-reading the written detail.
     """
     tasks = normalize.normalize_tasks(tables.task_rows(spark, tables_dir))
     observations = normalize.normalize_observations(tables.obs_rows(spark, tables_dir))
-    detail = reconcile.matched_detail(tasks, observations)
-    write_team_detail(detail, out_dir or run_dir(spark, "team_detail_export"))
+    out_dir = out_dir or run_dir(spark, "team_detail_export")
+    detail = write_table(reconcile.matched_detail(tasks, observations), out_dir, "joined")
+    write_team_detail(spark.read.parquet(detail), os.path.join(out_dir, "teams"))
     return team_labels(metrics.team_detail_counts(tasks, observations))
 
 
 def formatted_rows(
     format_rows: DataFrame, column_map: ColumnMap, *, block_rows: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
-    """Service-log rows filled down and mapped to the output's column names and order.
+    """Service-log rows filled down (:func:`~trialrecon.operators.logs.fill_log`) under the map's names.
 
-    Every column, comments included, is filled from the last non-null value
-    above within its file (blank unit-level cells repeat the unit's first
-    row). NaN counts as missing. Copies of a row count once. ``file_id`` and ``row_no`` are kept in
-    front to give the order.
+    ``file_id`` and ``row_no`` are kept in front to give the order.
     """
-    value_columns = sorted({old for _, _, old in column_map.entries})
-    types = dict(format_rows.dtypes)
-    df = format_rows.select(
-        "file_id",
-        "row_no",
-        *[
-            nan_to_null(F.col(c)).alias(c) if types[c] in ("double", "float") else F.col(c)
-            for c in value_columns
-        ],
-    )
-    filled = fill_down(
-        df, value_columns, ["file_id"], ["row_no"], block_rows=block_rows, drop_repeats=True
-    )
-    return column_map.apply(filled, keep=("file_id", "row_no"))
+    return column_map.apply(fill_log(format_rows, block_rows=block_rows), keep=("file_id", "row_no"))
+
+
+def _format_map(spark: SparkSession, tables_dir: str) -> ColumnMap:
+    return ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "format")
 
 
 def mapped_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service log renamed, reordered and filled down by the ``format`` column map."""
-    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "format")
-    return formatted_rows(tables.read_table(spark, tables_dir, "format_rows"), column_map)
+    return formatted_rows(tables.read_table(spark, tables_dir, "format_rows"), _format_map(spark, tables_dir))
+
+
+def write_log(spark: SparkSession, filled: DataFrame, column_map: ColumnMap, out_dir: str) -> DataFrame:
+    """Write a filled service log under ``out_dir``; returns its rows as stored.
+
+    ``rows`` keeps each row's file and number. ``log`` is the table for readers: exactly the
+    columns of ``column_map``, files one after another and each file's rows in their order.
+    """
+    stored = spark.read.parquet(write_table(filled, out_dir, "rows"))
+    write_table(column_map.apply(stored.orderBy("file_id", "row_no")), out_dir, "log")
+    return stored.withColumnRenamed("reported_at", "logged_at")
 
 
 def formatted_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The service log with every blank filled from above within its file.
 
-    Also written under ``out_dir`` with the names and order of the ``format``
-    column map.
+    Written as by :func:`write_log`, with the ``format`` column map.
     """
-    rows = tables.read_table(spark, tables_dir, "format_rows")
-    column_map = ColumnMap.from_table(tables.read_table(spark, tables_dir, "column_maps"), "format")
-    write_table(formatted_rows(rows, column_map), out_dir or run_dir(spark, "formatted_log"), "log")
-    for name in ("hours", "defect_hours"):
-        rows = rows.withColumn(name, nan_to_null(F.col(name)))
-    names = [c for c in rows.columns if c not in ("file_id", "row_no")]
-    return fill_down(rows, names, ["file_id"], ["row_no"]).withColumnRenamed("reported_at", "logged_at")
+    filled = fill_log(tables.read_table(spark, tables_dir, "format_rows"))
+    return write_log(spark, filled, _format_map(spark, tables_dir), out_dir or run_dir(spark, "formatted_log"))
+
+
+def _format_uploads(spark: SparkSession, tables_dir: str, books: str, out_dir: str) -> DataFrame:
+    """Fill and write the logs of the table exports and of the workbooks that passed the ingest in ``books``."""
+    passed = spark.read.parquet(os.path.join(books, "audit")).where("passed AND kind = 'format'")
+    promoted = workbook.header_promote(spark.read.parquet(os.path.join(books, "cells")), passed)
+    sheets = fill_sheet_log(workbook.rows_of_kind(promoted, "format"))
+    filled = fill_log(tables.read_table(spark, tables_dir, "format_rows")).unionByName(sheets)
+    return write_log(spark, filled, _format_map(spark, tables_dir), out_dir)
+
+
+def all_logs_formatted(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole format job: service logs delivered as tables and as raw workbooks, filled and renamed.
+
+    Workbooks that fail the checks of the ingest are listed in
+    ``workbooks/quarantine`` with their reason. Written as by :func:`write_log`.
+    """
+    out_dir = out_dir or run_dir(spark, "all_logs_formatted")
+    books = os.path.join(out_dir, "workbooks")
+    workbooks.ingest_all_workbooks(spark, tables_dir, books, "format")
+    return _format_uploads(spark, tables_dir, books, out_dir)
 
 
 def merged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,6 +210,14 @@ def merge_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return reduce(DataFrame.unionByName, counts)
 
 
+def _merge_uploads(spark: SparkSession, tables_dir: str, books: str, out_dir: str) -> DataFrame:
+    """Reconcile the table exports and the workbooks that passed the ingest in ``books``; returns the progress."""
+    task_rows = tables.task_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "tasks")))
+    obs_rows = tables.obs_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "observations")))
+    column_map = ColumnMap.fed_by(tables.read_table(spark, tables_dir, "column_maps"), "tags")
+    return spark.read.parquet(write_results(spark, task_rows, obs_rows, column_map, out_dir)["program_progress"])
+
+
 def all_uploads_progress(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Progress per team and programme over table exports and raw workbooks together.
 
@@ -204,7 +228,29 @@ def all_uploads_progress(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or run_dir(spark, "all_uploads_progress")
     books = os.path.join(out_dir, "workbooks")
     workbooks.ingest_all_workbooks(spark, tables_dir, books, "tasks", "observations")
-    task_rows = tables.task_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "tasks")))
-    obs_rows = tables.obs_rows(spark, tables_dir).unionByName(spark.read.parquet(os.path.join(books, "typed", "observations")))
-    column_map = ColumnMap.fed_by(tables.read_table(spark, tables_dir, "column_maps"), "tags")
-    return spark.read.parquet(write_results(spark, task_rows, obs_rows, column_map, out_dir)["program_progress"])
+    return _merge_uploads(spark, tables_dir, books, out_dir)
+
+
+def delivery_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Send every delivered file to its job, run both jobs, and say where each file went.
+
+    Raw workbooks are ingested once. Tasks and observations go to the merge
+    (tables under ``merge``, see :func:`write_results`), service logs to the format
+    job (``format``, see :func:`write_log`). One row per delivery: ``file_id,
+    file_name, kind, layout`` (``table``, ``cells`` or ``file``), ``job`` (``merge``,
+    ``format``; null for a file that was turned away) and ``reason`` (why it was).
+    """
+    out_dir = out_dir or run_dir(spark, "delivery_log")
+    books = os.path.join(out_dir, "workbooks")
+    workbooks.ingest_all_workbooks(spark, tables_dir, books, *KIND_COLUMNS)
+    _merge_uploads(spark, tables_dir, books, os.path.join(out_dir, "merge"))
+    _format_uploads(spark, tables_dir, books, os.path.join(out_dir, "format"))
+    uploads = tables.upload_files(spark, tables_dir).select("file_id", "file_name", "kind", "layout")
+    raw = tables.read_table(spark, tables_dir, "workbook_files", "file_id", "file_name", "kind")
+    failed = spark.read.parquet(os.path.join(books, "quarantine")).select("file_id", "reason")
+    job = F.when(F.col("kind") == "format", "format").otherwise("merge")
+    return (
+        uploads.unionByName(raw.withColumn("layout", F.lit("file")))
+        .join(failed, "file_id", "left")
+        .select("file_id", "file_name", "kind", "layout", F.when(F.col("reason").isNull(), job).alias("job"), "reason")
+    )

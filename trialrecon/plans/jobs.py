@@ -205,7 +205,8 @@ def approx_total_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team: matched programmes and tractors, and the team's share of programme counts."""
-    return metrics.team_statistics(_tasks(spark, tables_dir, dedupe=False), _observations(spark, tables_dir))
+    pieces = normalize.program_pieces(tables.obs_rows(spark, tables_dir))
+    return metrics.team_statistics(_tasks(spark, tables_dir, dedupe=False), _observations(spark, tables_dir), pieces)
 
 
 def approx_team_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
