@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialrecon.operators import deliveries, metrics, normalize, reconcile
+from trialrecon.operators import deliveries, metrics, normalize, reconcile, trials
 from trialrecon.sources import tables
 
 
@@ -221,6 +221,24 @@ def approx_units_per_program(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Trials over time ------------------------------------------------------------
+
+
+def trial_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each team's programme first reached its target hours; open trials stay listed."""
+    return trials.trial_completion(_tasks(spark, tables_dir, dedupe=False), _observations(spark, tables_dir))
+
+
+def defect_free_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per programme: the share of tractors expected to run a number of hours without a defect."""
+    return trials.defect_free_share(_observations(spark, tables_dir))
+
+
+def tractor_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per tractor, the spellings of its number merged."""
+    return trials.tractor_records(_observations(spark, tables_dir))
+
+
 # Deliveries ------------------------------------------------------------------
 
 
@@ -239,3 +257,9 @@ def latest_delivery_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.latest_delivery_rows(
         tables.upload_files(spark, tables_dir), tables.obs_rows(spark, tables_dir)
     )
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each corrected observation export changed against the delivery before it, row by row."""
+    rows = tables.read_table(spark, tables_dir, "obs_rows")
+    return deliveries.redelivery_changes(tables.upload_files(spark, tables_dir), rows)

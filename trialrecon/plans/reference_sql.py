@@ -610,3 +610,109 @@ CURRENT_CONFLICTS_SQL = (
     + _KEYS
     + CONFLICT_LIST_SQL[CONFLICT_LIST_SQL.index("\nSELECT"):]
 )
+
+FORMATTED_LOG_SQL = (
+    "SELECT file_id, row_no, "
+    + ", ".join(f"{_filled(old)} AS {'logged_at' if old == 'reported_at' else old}" for _, old in FORMAT_MAP)
+    + "\nFROM (SELECT DISTINCT ON (file_id, row_no) * FROM format_rows)"
+)
+
+# Every moment of a programme is looked at on its own, with the peaks of all rows up to then.
+TRIAL_COMPLETION_SQL = (
+    _BASE_MATCHED
+    + ", progress_rows AS ("
+    + PROGRAM_PROGRESS_SQL[len(_BASE_MATCHED) + 1 :].replace("\nunit_peaks AS", "WITH unit_peaks AS", 1)
+    + """),
+readings AS (
+    SELECT program, unit_id, reported_at AS moment, hours FROM normalized_observations
+    WHERE program IS NOT NULL AND unit_id IS NOT NULL AND hours IS NOT NULL AND reported_at IS NOT NULL
+),
+peaks_then AS (
+    SELECT m.program, m.moment, r.unit_id, max(r.hours) AS peak
+    FROM (SELECT DISTINCT program, moment FROM readings) m
+    JOIN readings r ON r.program = m.program AND r.moment <= m.moment
+    GROUP BY ALL
+),
+means AS (
+    SELECT program, moment, avg(peak) AS mean_peak, count(*) AS units FROM peaks_then GROUP BY ALL
+)
+SELECT p.team, p.program, p.target_hours, min(m.moment) AS reached_at, arg_min(m.units, m.moment) AS units_then
+FROM progress_rows p LEFT JOIN means m ON m.program = p.program AND m.mean_peak >= p.target_hours
+WHERE p.target_hours > 0
+GROUP BY ALL"""
+)
+
+DEFECT_FREE_SHARE_SQL = (
+    "WITH "
+    + _normalized_observations("obs_rows")
+    + f""",
+ends AS (
+    SELECT {_trim('program')} AS program, unit_id, min(defect_hours) AS defect, coalesce(min(defect_hours), max(hours)) AS hours
+    FROM normalized_observations WHERE {_trim('program')} <> '' AND unit_id IS NOT NULL
+    GROUP BY ALL
+),
+steps AS (
+    SELECT d.program, d.hours, count(*) AS at_risk, count(*) FILTER (WHERE e.defect = d.hours) AS defects
+    FROM (SELECT DISTINCT program, hours FROM ends WHERE defect IS NOT NULL) d
+    JOIN ends e ON e.program = d.program AND e.hours >= d.hours
+    GROUP BY ALL
+)
+SELECT s.program, s.hours, s.at_risk, s.defects, product(1 - t.defects / t.at_risk) AS defect_free_share
+FROM steps s JOIN steps t ON t.program = s.program AND t.hours <= s.hours
+GROUP BY ALL"""
+)
+
+TRACTOR_RECORDS_SQL = (
+    "WITH "
+    + _normalized_observations("obs_rows")
+    + f""",
+numbered AS (
+    SELECT *, ltrim(regexp_replace({_trim('unit_id')}, '\\.0$', ''), '0') AS number FROM normalized_observations
+)
+SELECT number,
+    list_sort(list(DISTINCT unit_id)) AS spellings,
+    coalesce(list_sort(list(DISTINCT {_trim('model')}) FILTER (WHERE {_trim('model')} <> '')), []) AS models,
+    coalesce(list_sort(list(DISTINCT {_trim('program')}) FILTER (WHERE {_trim('program')} <> '')), []) AS programs,
+    max(hours) AS peak_hours, min(defect_hours) AS first_defect_hours,
+    max(reported_at) AS last_logged_at, max(warranty_end) AS warranty_end
+FROM numbered WHERE number <> '' GROUP BY number"""
+)
+
+_OBS_VALUES = ["comment", "defect_hours", "hours", "model", "program", "reported_at", "unit_id", "warranty_end"]
+
+
+def _stored(side: str, column: str) -> str:
+    value = f"{side}.{column}"
+    return f"CASE WHEN isnan({value}) THEN NULL ELSE {value} END" if column in ("hours", "defect_hours") else value
+
+
+REDELIVERY_CHANGES_SQL = (
+    """WITH deliveries AS (
+    SELECT file_id, lag(file_id) OVER (PARTITION BY file_name ORDER BY loaded_at, file_id) AS previous_file_id
+    FROM upload_files WHERE kind = 'observations' AND layout = 'table'
+),
+stored AS (SELECT DISTINCT ON (file_id, row_no) * FROM obs_rows),
+later AS (
+    SELECT d.file_id AS later_id, d.previous_file_id AS earlier_id, s.* FROM deliveries d JOIN stored s USING (file_id)
+    WHERE d.previous_file_id IS NOT NULL
+),
+earlier AS (
+    SELECT d.file_id AS later_id, d.previous_file_id AS earlier_id, s.*
+    FROM deliveries d JOIN stored s ON s.file_id = d.previous_file_id
+),
+compared AS (
+    SELECT coalesce(n.later_id, o.later_id) AS file_id, coalesce(n.earlier_id, o.earlier_id) AS previous_file_id,
+        coalesce(n.row_no, o.row_no) AS row_no,
+        CASE WHEN o.row_no IS NULL THEN 'added' WHEN n.row_no IS NULL THEN 'removed' ELSE 'changed' END AS change,
+        list_filter(["""
+    + ", ".join(
+        f"CASE WHEN {_stored('n', c)} IS DISTINCT FROM {_stored('o', c)} THEN '{c}' END" for c in _OBS_VALUES
+    )
+    + f"""], lambda c: c IS NOT NULL) AS names,
+        {_stored('o', 'hours')} AS old_hours, {_stored('n', 'hours')} AS new_hours
+    FROM later n FULL JOIN earlier o ON n.later_id = o.later_id AND n.row_no = o.row_no
+)
+SELECT file_id, previous_file_id, row_no, change, CASE WHEN change = 'changed' THEN names END AS changed_columns,
+    old_hours, new_hours
+FROM compared WHERE len(names) > 0 OR change <> 'changed'"""
+)
