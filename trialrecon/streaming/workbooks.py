@@ -1,11 +1,12 @@
 """Ingest raw workbooks as their deliveries land, restartably.
 
-Delivery records (one row per uploaded file, as in the upload table) land
-as Parquet files; each micro-batch ingests the workbooks it names: their
-cells and merged ranges are looked up in the cell tables, and the batch
-ingest writes the audit, the quarantine and the typed tables under a
-``batch_id=n`` sub-folder. A micro-batch replayed after a stop rewrites its
-own sub-folders, so no file is processed twice into the outputs.
+A delivery lands in two steps: its cells and merged ranges in folders of their own
+(``upload=<file_id>`` in the cell and merge landings, any number of files), then its
+record (one row, as in the upload table). Each micro-batch takes the records that
+arrived and opens the folders of those deliveries alone. The batch ingest writes the
+audit, the quarantine and the typed tables under a ``batch_id=n`` sub-folder. A
+micro-batch replayed after a stop rewrites its own sub-folders, so no file is
+processed twice into the outputs.
 """
 
 from __future__ import annotations
@@ -28,12 +29,23 @@ AUDIT_SCHEMA = (
     "missing_headers array<string>, passed boolean, data_rows bigint"
 )
 
+CELLS_SCHEMA = "file_id bigint, sheet_no int, row_no int, col_no int, value string, kind string"
+MERGES_SCHEMA = "file_id bigint, sheet_no int, min_row int, max_row int, min_col int, max_col int"
+
+
+def delivered_rows(spark: SparkSession, landing: str, file_ids: list[int], schema: str) -> DataFrame:
+    """Rows that landed with the given deliveries; a delivery may have none."""
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(os.path.join(landing, f"upload={i}")) for i in file_ids]
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    found = [p.toString() for p in paths if p.getFileSystem(conf).exists(p)]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
 
 def ingest_workbook_stream(
     spark: SparkSession,
     deliveries_landing: str,
-    sheet_cells: DataFrame,
-    sheet_merges: DataFrame,
+    cells_landing: str,
+    merges_landing: str,
     required_headers: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
@@ -45,12 +57,13 @@ def ingest_workbook_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         files = batch.where(F.col("layout") == "cells").persist()
         try:
-            ids = files.select("file_id")
+            # As many ids as a micro-batch has deliveries, which files_per_trigger bounds.
+            ids = [r.file_id for r in files.select("file_id").collect()]
             ingest_workbooks(
                 spark,
                 files,
-                sheet_cells.join(ids, "file_id", "left_semi"),
-                sheet_merges.join(ids, "file_id", "left_semi"),
+                delivered_rows(spark, cells_landing, ids, CELLS_SCHEMA),
+                delivered_rows(spark, merges_landing, ids, MERGES_SCHEMA),
                 required_headers,
                 out_dir,
                 part=f"batch_id={batch_id}",
