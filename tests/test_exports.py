@@ -121,6 +121,20 @@ def test_merge_bundle_writes_every_table(spark, tmp_path):
     assert written["overall_totals"] == 1 and written["conflict_status"] == 1
 
 
+def test_a_stopped_bundle_goes_on_with_what_was_finished(spark, tmp_path):
+    folder = tables_dir("odd")
+    out = str(tmp_path / "bundle")
+    first = {r.table: r for r in exports.merge_bundle(spark, folder, out).collect()}
+    # As if the run had stopped while it wrote these two tables.
+    for name in ("conflicts", "team_detail"):
+        os.remove(os.path.join(out, name, "_SUCCESS"))
+    before = {p.path: p.stat().st_mtime_ns for p in os.scandir(os.path.join(out, "joined"))}
+    again = {r.table: r for r in exports.merge_bundle(spark, folder, out).collect()}
+    assert {n: r.rows for n, r in again.items()} == {n: r.rows for n, r in first.items()}
+    assert {n for n in again if again[n].path != first[n].path} == {"conflicts", "team_detail"}
+    assert before == {p.path: p.stat().st_mtime_ns for p in os.scandir(os.path.join(out, "joined"))}
+
+
 def test_team_partition_rows_keep_task_then_observation_order(spark, tmp_path):
     import glob
 

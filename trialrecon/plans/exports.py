@@ -154,6 +154,27 @@ def write_table(df: DataFrame, out_dir: str, name: str) -> str:
     return path
 
 
+def resumed_path(spark: SparkSession, out_dir: str, name: str) -> tuple[str, bool]:
+    """Where table ``name`` of a run belongs, and whether an earlier attempt at the run finished it.
+
+    A table that was left half written is not touched: its next attempt gets a folder of its own.
+    """
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def exists(path: str) -> bool:
+        path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(conf).exists(path)
+
+    path = os.path.join(out_dir, name)
+    attempt = 1
+    while exists(path):
+        if exists(os.path.join(path, "_SUCCESS")):
+            return path, True
+        attempt += 1
+        path = os.path.join(out_dir, f"{name}.{attempt}")
+    return path, False
+
+
 def write_results(
     spark: SparkSession, task_rows: DataFrame, obs_rows: DataFrame, column_map: ColumnMap, out_dir: str
 ) -> dict[str, str]:
@@ -170,11 +191,16 @@ def write_results(
     ``team_detail`` (the same columns but for the team, one partition per
     team), ``program_progress``, ``team_progress_header``, ``overall_totals``,
     ``team_statistics``, ``conflicts`` and ``conflict_status``.
+
+    A run that stopped goes on when it is called again with the same input and
+    ``out_dir``: tables that were finished are read, not computed again.
     """
     paths = {}
 
     def save(name: str, rows: DataFrame) -> DataFrame:
-        paths[name] = write_table(rows, out_dir, name)
+        paths[name], finished = resumed_path(spark, out_dir, name)
+        if not finished:
+            rows.write.parquet(paths[name])
         return spark.read.parquet(paths[name])
 
     tasks = save("tasks", normalize.normalize_tasks(task_rows))
@@ -188,9 +214,10 @@ def write_results(
     save("conflict_status", reconcile.conflict_status(conflicts))
     joined = save("joined", reconcile.merged_detail(tasks, observations).withColumn("tags", F.col("team")))
     save("merged", column_map.apply(joined.orderBy(*DETAIL_ORDER)))
-    paths["team_detail"] = os.path.join(out_dir, "team_detail")
-    listed = joined.where(F.col("team").isNotNull() & (strip_ws("program") != ""))
-    write_team_detail(listed, paths["team_detail"], column_map.without("tags"))
+    paths["team_detail"], finished = resumed_path(spark, out_dir, "team_detail")
+    if not finished:
+        listed = joined.where(F.col("team").isNotNull() & (strip_ws("program") != ""))
+        write_team_detail(listed, paths["team_detail"], column_map.without("tags"))
     return paths
 
 
