@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -112,6 +113,28 @@ def test_exact_copies_and_a_second_delivery(spark, documents, texts):
     assert {(r.id, r.keep_id) for r in index.add(later).collect()} == {(1, 5), (2, 2), (None, 2)}
 
 
+def test_digest_index_keeps_its_buckets_when_reopened(spark):
+    path = run_dir(spark, "index")
+    rows = spark.range(200).selectExpr("id", "unhex(sha2(string(id), 256)) AS digest", "1 AS length")
+    digest_index.DigestIndex(spark, path, buckets=8).add(rows)
+    index = digest_index.DigestIndex(spark, path, buckets=5)
+    again = index.add(rows.selectExpr("id + 1000 AS id", "digest", "length"))
+    assert again.where("keep_id >= 1000").count() == 0
+    assert index.entries().count() == 200
+
+
+def test_emails_equal_the_plain_pattern():
+    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    draw = random.Random(3)
+    for _ in range(3000):
+        text = "".join(draw.choices("ab1.@-_ é", (4, 3, 2, 5, 4, 1, 2, 1, 1), k=30))
+        found = [s[1:] for s in personal_data.pattern_spans(text) if s[0] == 0]
+        assert found == [m.span() for m in plain.finditer(text)]
+    began = time.process_time()
+    assert personal_data.pattern_spans("a" * 1_000_000 + " @ " + "1" * 1_000_000 + ".") == []
+    assert time.process_time() - began < 1
+
+
 def test_near_copies_equal_all_pairs(documents, texts):
     sets = []
     for t in texts:
@@ -243,10 +266,11 @@ def test_url_rules_by_host_and_path(spark):
 def test_search_equals_brute_force_with_ties_and_bad_vectors(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.normal(size=16).round(1).tolist()) for i in range(150)]
+    rows[7] = (7, rows[7][1][:9])
     rows += [(i + 150, v) for i, v in rows[:30]] + [(900, None), (901, [None] * 16), (902, [float("nan")] * 16), (903, [float("inf")] * 16)]
     vectors = vector_search.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     found = vector_search.search(vectors.where("vec_id % 50 = 0"), vectors, 7)
-    whole = {i: np.floor(64 * np.array(v)).astype(int) for i, v in rows[:180]}
+    whole = {i: np.floor(64 * np.array(v + [0.0] * (16 - len(v)))).astype(int) for i, v in rows[:180]}
     expected = set()
     for q in range(0, 180, 50):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:7]
@@ -254,6 +278,18 @@ def test_search_equals_brute_force_with_ties_and_bad_vectors(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_search_over_many_tiles_and_short_vectors():
+    draw = np.random.default_rng(5)
+    vectors = draw.integers(-60, 60, (5000, 24))
+    vectors[100:200] = vectors[:100]
+    ids = draw.permutation(5000)
+    rows, places, scores = vector_search.block_top(vectors[:40], ids[:40], vectors, ids, 20)
+    for q in range(40):
+        exact = vectors @ vectors[q]
+        best = sorted((-int(exact[i]), int(ids[i])) for i in range(5000) if i != q)[:20]
+        assert [(-int(s), int(ids[p])) for s, p in zip(scores[rows == q], places[rows == q])] == best
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(none).count() == 0

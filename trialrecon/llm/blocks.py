@@ -3,7 +3,8 @@
 Documents are written once as a table of blocks, bucketed by block number. A
 block asks about its distinct 64-bit keys: they are dealt by value over shards,
 a shard adds up what all blocks say of a key, and the answers return to the
-blocks that asked. A key that a third of all rows hold is one entry for each
+blocks that asked. They are written bucketed by block, like the blocks, so later
+passes read both without a shuffle. A key that a third of all rows hold is one entry for each
 block, and texts are never shuffled.
 """
 
@@ -27,7 +28,7 @@ BLOCK_BYTES = 3 << 20
 SHARD_BYTES = 8 << 20
 MIN_SHARDS = 64
 
-ANSWERS = "asked int, shard int, block long, width int, totals binary, total double, seen long, frequent binary, frequent_counts binary"
+ANSWERS = "shard int, block long, width int, totals binary, total double, seen long, frequent binary, frequent_counts binary"
 
 
 class Block:
@@ -94,20 +95,25 @@ class Corpus:
 
         rows = documents.select("doc_id", "text", (F.lit(True) if marked is None else marked).alias("marked"))
         schema = f"block long, ids array<{self.id_type}>, marked array<boolean>, offsets binary, data binary, n_bytes long"
-        table = f"{job}_{uuid.uuid4().hex}"
+        self.table = f"{job}_{uuid.uuid4().hex}"
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.blocks = self._written(rows.mapInArrow(run, schema), "blocks")
+        size = self.blocks.agg(F.sum("n_bytes")).first()[0] or 0
+        self.shards = max(MIN_SHARDS, size // SHARD_BYTES)
+        self.answers: list[DataFrame] = []
+
+    def _written(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` in the shared folder, bucketed and sorted by block, one file for each bucket."""
         (
-            rows.mapInArrow(run, schema)
-            .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
-            .option("path", f"{self.folder}/blocks")
+            rows.repartition(self.buckets, "block")
+            .write.bucketBy(self.buckets, "block")
+            .sortBy("block")
+            .option("path", f"{self.folder}/{name}")
             .option("compression", "none")
             .format("parquet")
-            .saveAsTable(table)
+            .saveAsTable(f"{self.table}_{name}")
         )
-        self.blocks = spark.table(table)
-        size = self.blocks.agg(F.sum("n_bytes")).first()[0] or 0
-        self.shards = max(MIN_SHARDS, size // SHARD_BYTES)
-        self.answers: DataFrame | None = None
-        self.asked = 0
+        return self.spark.table(f"{self.table}_{name}")
 
     def ask(self, request: Request, most: int | None = None, frequent: float | None = None) -> DataFrame:
         """Total count over the corpus of every key that ``request`` names.
@@ -117,7 +123,7 @@ class Corpus:
         total of ``frequent`` or more are listed too. The answers are written to
         the shared folder and returned; later requests get them by block.
         """
-        shards, asked = self.shards, self.asked
+        shards = self.shards
 
         def requests(block: Block, answers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             yield _rows(block.number, *request(block, answers), shards)
@@ -135,7 +141,6 @@ class Corpus:
             first = np.arange(n) == 0
             return pa.table(
                 {
-                    "asked": pa.array([asked] * n, pa.int32()),
                     "shard": table.column("shard"),
                     "block": table.column("block"),
                     "width": pa.array([told.itemsize] * n, pa.int32()),
@@ -148,34 +153,29 @@ class Corpus:
             )
 
         dealt = self.map(requests, "shard int, block long, keys binary, counts binary")
-        path = f"{self.folder}/answers-{asked}"
-        dealt.groupBy("shard").applyInArrow(add, ANSWERS).write.parquet(path)
-        answers = self.spark.read.schema(ANSWERS).parquet(path)
-        self.answers = answers if self.answers is None else self.answers.union(answers)
-        self.asked += 1
-        return answers
+        counted = dealt.groupBy("shard").applyInArrow(add, ANSWERS)
+        self.answers.append(self._written(counted, f"answers_{len(self.answers)}"))
+        return self.answers[-1]
 
     def map(self, run: Callable[[Block, list[np.ndarray]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """``run(block, answers)`` on every block; ``answers`` has, for each request so far, the totals in the order of dealt keys."""
-        if self.answers is None:
-
-            def alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    for i in range(len(batch)):
-                        yield from run(Block(batch.slice(i, 1).to_pylist()[0]), [])
-
-            return self.blocks.mapInArrow(alone, schema)
-        asked = self.asked
-
-        def joined(left: pa.Table, right: pa.Table) -> pa.Table:
-            told: list[list[np.ndarray]] = [[] for _ in range(asked)]
-            for row in right.sort_by([("asked", "ascending"), ("shard", "ascending")]).to_pylist():
-                told[row["asked"]].append(np.frombuffer(row["totals"], f"u{row['width']}").astype(np.int64))
-            answers = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in told]
-            return pa.Table.from_batches([b for row in left.to_pylist() for b in run(Block(row), answers)])
-
-        told = self.answers.select("asked", "shard", "block", "width", "totals")
-        return self.blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(joined, schema)
+        asked = len(self.answers)
+        rows = self.blocks
+        for i, answers in enumerate(self.answers):
+            told = F.sort_array(F.collect_list(F.struct("shard", "width", "totals"))).alias(f"told_{i}")
+            rows = rows.join(answers.groupBy("block").agg(told), "block", "left")
+
+        def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(len(batch)):
+                    row = batch.slice(i, 1).to_pylist()[0]
+                    told = [
+                        [np.frombuffer(part["totals"], f"u{part['width']}").astype(np.int64) for part in row[f"told_{n}"] or []]
+                        for n in range(asked)
+                    ]
+                    yield from run(Block(row), [np.concatenate(x) if x else np.zeros(0, np.int64) for x in told])
+
+        return rows.mapInArrow(each, schema)
 
 
 def in_key_order(keys: np.ndarray, answer: np.ndarray, shards: int) -> np.ndarray:

@@ -32,13 +32,20 @@ class DigestIndex:
     """Digests seen so far, each with the id of the row that stands for its text.
 
     ``path`` keeps the index between runs: opening the same path again goes on
-    with what is there. Rows with a null id are allowed; they lose ties.
+    with what is there, in as many buckets as it was made with. Rows with a null
+    id are allowed; they lose ties.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None) -> None:
         self.spark = spark
         self.name = f"digest_index_{uuid.uuid4().hex}"
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Names that begin with an underscore are no part of the table there.
+        made = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_made")
+        if made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(made):
+            buckets = spark.read.parquet(f"{path}/_made").first().buckets
+        else:
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}/_made")
         spark.sql(
             f"CREATE TABLE {self.name} (digest BINARY, keep_id {id_type}) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"

@@ -26,11 +26,13 @@ Span = tuple[int, int, int]  # number of the kind, start, end
 #: In the order in which results list them.
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = (
-    re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
     re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 )
+#: An e-mail address is what of these characters stands before an at sign, and a host behind it.
+_NAME = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: What a span that the tagger adds has to look like.
 ADDED = (
     re.compile(r"[A-Za-z0-9._%+-]+ ?@ ?[A-Za-z0-9-]+(?: ?\. ?[A-Za-z0-9-]+)+"),
@@ -65,14 +67,28 @@ def _valid(kind: int, text: str) -> bool:
     return 8 <= len(digits) <= 15 if kind == 3 else 16 <= len(digits) <= 19 and _luhn(digits)
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """E-mail addresses from left to right, looked for from the at signs, so that long words cost no time."""
+    before, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > before and text[start - 1] in _NAME:
+            start -= 1
+        host = _HOST.match(text, at + 1) if start < at else None
+        if host:
+            before = host.end()
+            yield 0, start, before
+        at = text.find("@", max(at + 1, before))
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the fixed patterns find, by kind and then start; matches of one kind never overlap."""
-    needed = ("@" in text, "." in text, True, "+" in text)
+    needed = (None, "." in text, True, "+" in text)
     if not _SIGNAL.search(text):
         return []
-    return [
+    return [*_emails(text)] + [
         (kind, m.start(), m.end())
-        for kind, pattern in enumerate(PATTERNS)
+        for kind, pattern in enumerate(PATTERNS, 1)
         if needed[kind]
         for m in pattern.finditer(text)
         if _valid(kind, m[0])

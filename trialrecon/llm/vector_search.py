@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -20,8 +21,8 @@ SCALE = 64
 TOP = 20
 QUERY_EVERY = 20
 SEGMENTS = (1, 4, 16)
-QUERY_BLOCK, CANDIDATE_BLOCK = 4096, 1024
-PAIR_CHUNK = 1 << 16
+#: Queries and candidates that meet in one task, and candidates that are tried at a time there.
+QUERY_BLOCK, CANDIDATE_BLOCK, TILE = 2048, 1 << 16, 1024
 
 
 def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -32,33 +33,42 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.hstack([sums, spread])
 
 
+def _best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, top: int) -> np.ndarray:
+    """Places of each row's ``top`` highest scores, ties to smaller ids."""
+    order = np.lexsort((ids, -scores, rows))
+    rows = rows[order]
+    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < top]
+
+
 def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
-    """Rows (query index, vector index, score) that hold each query's best ``top`` of this block, ties to smaller ids."""
+    """Rows (query index, vector index, score) that hold each query's best ``top`` of this block, ties to smaller ids.
+
+    Long vectors come first, as they score high. The lowest score among a query's best
+    so far is the floor that the bounds of later candidates must reach, coarse ones
+    first; candidates that no query is open to are dropped on the way.
+    """
     q, v = queries.astype(float), vectors.astype(float)
-    levels = [n for n in SEGMENTS if n <= q.shape[1]] or [1]
-    bound = _statistics(q, levels[-1]) @ _statistics(v, levels[-1]).T
-    own = query_ids[:, None] == ids[None, :]
-    bound[own] = -np.inf
-    # The exact scores of the most promising candidates give a floor for the rest.
-    k = min(top, len(ids))
-    first = np.argpartition(-bound, k - 1, axis=1)[:, :k]
-    scores = np.einsum("qd,qkd->qk", q, v[first])
-    scores[np.take_along_axis(own, first, 1)] = -np.inf
-    floor = scores.min(1)[:, None]
-    slack = 1e-6 * (1 + np.abs(floor[np.isfinite(floor)]).max(initial=0))
-    open_ = ~own
-    for n in levels[:-1]:
-        open_ &= _statistics(q, n) @ _statistics(v, n).T >= floor - slack
-    open_ &= bound >= floor - slack
-    rows, columns = np.nonzero(open_)
-    exact = np.concatenate(
-        [np.einsum("pd,pd->p", queries[rows[i : i + PAIR_CHUNK]], vectors[columns[i : i + PAIR_CHUNK]]) for i in range(0, len(rows), PAIR_CHUNK)]
-        or [np.zeros(0, np.int64)]
-    )
-    order = np.lexsort((ids[columns], -exact, rows))
-    rows, columns, exact = rows[order], columns[order], exact[order]
-    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    return rows[rank < top], columns[rank < top], exact[rank < top]
+    levels = [(_statistics(q, n), _statistics(v, n)) for n in SEGMENTS if n <= q.shape[1]]
+    order = np.argsort(-(v * v).sum(1), kind="stable")
+    floor = np.full(len(q), -np.inf)
+    rows, places, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    for at in range(0, len(order), TILE):
+        tile = order[at : at + TILE]
+        for of_queries, of_vectors in levels if at else []:
+            reach = floor - 1e-6 * (1 + np.abs(floor))
+            tile = tile[(of_queries @ of_vectors[tile].T >= reach[:, None]).any(0)]
+        exact = q @ v[tile].T
+        exact[query_ids[:, None] == ids[tile]] = -np.inf
+        if not at and len(tile) > top:
+            floor = np.partition(exact, len(tile) - top, axis=1)[:, len(tile) - top]
+        i, j = np.nonzero((exact >= floor[:, None]) & (exact > -np.inf))
+        rows, places, scores = np.append(rows, i), np.append(places, tile[j]), np.append(scores, exact[i, j])
+        best = _best(rows, ids[places], scores, top)
+        rows, places, scores = rows[best], places[best], scores[best]
+        last = np.searchsorted(rows, np.arange(len(q)), "right") - 1
+        full = np.bincount(rows, minlength=len(q)) == top
+        floor[full] = scores[last[full]]
+    return rows, places, scores.astype(np.int64)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -73,7 +83,8 @@ def usable(vectors: DataFrame) -> DataFrame:
 def search(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` vectors with the highest inner product for each query, its own row left out.
 
-    Both inputs have ``vec_id`` and ``v``, arrays of integers of one length.
+    Both inputs have ``vec_id`` and ``v``, arrays of integers; where one is shorter,
+    the axes it lacks count as 0. No more than ``top`` rows for each query leave a task.
     Each row of a repeated candidate id takes part; a repeated query id is one query.
     """
     queries = queries.dropDuplicates(["vec_id"])
@@ -86,15 +97,19 @@ def search(queries: DataFrame, vectors: DataFrame, top: int = TOP) -> DataFrame:
     left = queries.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("q"), each(blocks).alias("c"))
     right = vectors.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("c"), each(query_blocks).alias("q"))
 
-    def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        column = table.column("v").combine_chunks()
-        return table.column("vec_id").to_numpy(), column.flatten().to_numpy().reshape(len(column), -1)
+    def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+        lengths = pc.list_value_length(column).to_numpy()
+        filled = np.zeros((len(column), width), np.int64)
+        filled[np.arange(width) < lengths[:, None]] = pc.list_flatten(column).to_numpy()
+        return filled
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
         if not len(left) or not len(right):
             return pa.table({n: pa.array([], pa.int64()) for n in names})
-        (qi, q), (vi, v) = matrix(left), matrix(right)
+        width = max(1, *[pc.max(pc.list_value_length(t["v"])).as_py() for t in (left, right)])
+        q, v = matrix(left["v"], width), matrix(right["v"], width)
+        qi, vi = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
         rows, columns, scores = block_top(q, qi, v, vi, top)
         return pa.table([pa.array(qi[rows]), pa.array(vi[columns]), pa.array(scores)], names)
 
