@@ -51,9 +51,9 @@ def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(shards + 1))
 
 
-def _rows(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+def _rows(block: int, keys: np.ndarray, counts: np.ndarray, shards: int, key_bytes: int) -> pa.RecordBatch:
     order, bounds = _deal(keys, shards)
-    keys, counts = keys[order].astype(np.uint64), counts[order].astype(np.uint32)
+    keys, counts = keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes], counts[order].astype(np.uint32)
     full = np.flatnonzero(np.diff(bounds))
     cut = [slice(bounds[i], bounds[i + 1]) for i in full]
     return pa.RecordBatch.from_arrays(
@@ -109,28 +109,31 @@ class Corpus:
             .write.bucketBy(self.buckets, "block")
             .sortBy("block")
             .option("path", f"{self.folder}/{name}")
-            .option("compression", "none")
+            .option("compression", "zstd")
             .format("parquet")
             .saveAsTable(f"{self.table}_{name}")
         )
         return self.spark.table(f"{self.table}_{name}")
 
-    def ask(self, request: Request, most: int | None = None, frequent: float | None = None) -> DataFrame:
+    def ask(self, request: Request, most: int | None = None, frequent: float | None = None, key_bytes: int = 8) -> DataFrame:
         """Total count over the corpus of every key that ``request`` names.
 
         ``request(block, earlier answers)`` returns distinct keys with counts.
         ``most`` caps the totals where larger ones mean the same. Keys with a
-        total of ``frequent`` or more are listed too. The answers are written to
+        total of ``frequent`` or more are listed too. With fewer ``key_bytes`` less
+        is shuffled; a shard holds some million keys, so with 6 one of them is taken
+        for another with a chance below 1e-7, at any size of the corpus. The answers are written to
         the shared folder and returned; later requests get them by block.
         """
         shards = self.shards
 
         def requests(block: Block, answers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            yield _rows(block.number, *request(block, answers), shards)
+            yield _rows(block.number, *request(block, answers), shards, key_bytes)
 
         def add(table: pa.Table) -> pa.Table:
-            lengths = [len(k) // 8 for k in table.column("keys").to_pylist()]
-            keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
+            lengths = [len(k) // key_bytes for k in table.column("keys").to_pylist()]
+            held = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint8).reshape(-1, key_bytes)
+            keys = np.pad(held, ((0, 0), (0, 8 - key_bytes))).view("<u8").ravel()
             counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
             distinct, place = np.unique(keys, return_inverse=True)
             totals = np.bincount(place, counts, len(distinct)).astype(np.int64)

@@ -1,7 +1,7 @@
 """Score documents with an n-gram language model learnt from the same corpus.
 
-Every word's count is exact over all training documents, and so is that of every
-two and three words in a row. Those seen twice or more are the model, so it
+Every word's count is exact over all training documents, and so, but for a chance
+below 1e-7, is that of every two and three words in a row. Those seen twice or more are the model, so it
 grows with the corpus. It is never in one place: counts are added up in shards,
 and each block of documents gets those of its own n-grams, as a trie.
 """
@@ -103,19 +103,21 @@ class Grams:
         """Keys of all words and n-grams that others in the model may follow."""
         return np.concatenate([level.keys[level.kept] for level in self.levels[:-1]])
 
-    def followed(self) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts, and this block's part of the probability that the model holds for what follows each.
+    def followed(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The contexts, this block's part of the probability that the model holds for what follows each, and whether other blocks have parts.
 
         An n-gram's probability is dealt evenly over its occurrences, so that no
         context has to meet all that follows it in one place.
         """
-        parts = []
+        parts, shared = [], []
         for context, level in zip(self.levels, self.levels[1:], strict=False):
             at = np.flatnonzero(np.append(level.kept, False)[level.place] & self.marked)
             before, counts = context.place[at - 1], level.counts[level.place[at]]
             sums = np.bincount(before, probability(counts, context.counts[before]) / counts, len(context.keys))
             parts.append(sums[context.kept])
-        return self.contexts(), np.rint(np.concatenate(parts) / UNIT)
+            own = np.bincount(context.place[(context.place >= 0) & self.marked], minlength=len(context.keys))
+            shared.append((own < context.counts)[context.kept])
+        return self.contexts(), np.rint(np.concatenate(parts) / UNIT), np.concatenate(shared)
 
     def trie(self, followed: np.ndarray) -> Trie:
         """The model's part for this block; ``followed`` has the sums over all blocks, by context."""
@@ -153,20 +155,23 @@ def score_documents(documents: DataFrame, train: Column) -> DataFrame:
         return Grams(block, answers, shards).asked()
 
     def followed(block: Block, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        return Grams(block, answers, shards).followed()
+        contexts, parts, shared = Grams(block, answers, shards).followed()
+        return contexts[shared], parts[shared]
 
     total, known = corpus.ask(longer).agg(F.sum("total"), F.sum("seen")).first()
     total, known = int(total or 0), known or 0
     for _ in range(1, LENGTH):
-        corpus.ask(longer)
-    corpus.ask(followed)
+        corpus.ask(longer, key_bytes=6)
+    corpus.ask(followed, key_bytes=6)
 
     def score(block: Block, answers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         grams = Grams(block, answers, shards)
         words, row = grams.levels[0], grams.row
         count = words.counts[words.place]
         single = (count + SMOOTHING) / (total + SMOOTHING * (known + 1))
-        trie = grams.trie(in_key_order(grams.contexts(), answers[LENGTH], shards))
+        contexts, sums, shared = grams.followed()
+        sums[shared] = in_key_order(contexts[shared], answers[LENGTH], shards)
+        trie = grams.trie(sums)
         p = trie.probabilities(trie.word_ids(words.keys)[words.place], single, grams.depth)
         rows = len(block.ids)
         yield pa.RecordBatch.from_arrays(
