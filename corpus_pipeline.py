@@ -21,6 +21,16 @@ from trialrecon.session import run_dir
 from trialrecon.sources.tables import read_table
 
 
+def _wrapped(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` alone, with all others in one column ``rest``, so that no name clashes with what a stage adds."""
+    return docs.select(*columns, F.struct(F.lit(0).alias("none"), *[f"`{c}`" for c in docs.columns if c not in columns]).alias("rest"))
+
+
+def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    held = rows.schema["rest"].dataType.names
+    return rows.select(*[F.col("rest")[c].alias(c) if c in held else F.col(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any language, such as empty ones, and fill in missing languages.
 
@@ -29,8 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(lettered())
-    found = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify_languages(_wrapped(docs, "doc_id", "text", "lang"), model).where(F.col("lang_pred") != UNKNOWN)
+    return _unwrapped(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,10 +57,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace e-mail addresses, IP addresses, card and phone numbers by their kind."""
-    masked = find_personal_data(docs, learn_personal_data(docs)).withColumn("text", F.col("masked"))
+    masked = find_personal_data(_wrapped(docs, "doc_id", "text"), learn_personal_data(docs))
+    masked = _unwrapped(masked.withColumn("text", F.col("masked")), docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(docs.columns)
+    return masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -290,6 +290,24 @@ def test_search_over_many_tiles_and_short_vectors():
         assert [(-int(s), int(ids[p])) for s, p in zip(scores[rows == q], places[rows == q])] == best
 
 
+def test_rare_languages_are_sampled(spark):
+    rows = spark.range(100_000).selectExpr("id AS doc_id", "if(id % 20000 = 7, 'rare', 'common') AS lang")
+    found = Counter(language.sample(rows, 200, by="lang").column("lang").to_pylist())
+    assert found["rare"] == 5 and 60 < found["common"] < 140
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    """Made-up columns that are called what the stages call their results."""
+    taken = ("lettered", "lang_pred", "masked", "all_spans", "rest", "part", "rows")
+    rows = [(i, f"the man and his dog number {i} write to a{i}@b.com", "en", *[f"{c}{i}" for c in taken]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *taken])
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_exact_copies, corpus_pipeline.mask_personal_data):
+        result = stage(spark, docs, "")
+        assert result.columns == docs.columns
+        assert {tuple(r)[3:] for r in result.collect()} == {r[3:] for r in rows}
+    assert all("<email>" in r.text for r in result.collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert repeats.remove_repeats(none).count() == 0

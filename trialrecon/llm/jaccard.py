@@ -139,7 +139,7 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
                 pa.array(block.ids, id_type),
                 pa.array(np.diff(offsets), pa.int64()),
                 pa.array([x.tobytes() for x in np.stack(names, 1)], pa.binary()),
-                pa.array([None if s is None else s.tobytes() for s in sets], pa.binary()),
+                pa.array([None if s is None else s.view(np.int64) for s in sets], longs),
                 pa.array([None if s is None else s[:SKETCH].astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
                 pa.array([tokens[rare[a:b]].view(np.int64) if t else None for a, b, t in zip(cuts, cuts[1:], told, strict=False)], longs),
                 pa.array(np.bincount(row, (often <= copies) & certain, len(block.ids)).astype(np.int64)),
@@ -147,7 +147,7 @@ def _sets(documents: DataFrame, folder: str) -> DataFrame:
             ["doc_id", "size", "key", "grams", "sketch", "rare", "own"],
         )
 
-    schema = f"doc_id {corpus.id_type}, size long, key binary, grams binary, sketch array<int>, rare array<long>, own long"
+    schema = f"doc_id {corpus.id_type}, size long, key binary, grams array<long>, sketch array<int>, rare array<long>, own long"
     corpus.map(rows, schema).write.parquet(f"{folder}/sets")
     return documents.sparkSession.read.parquet(f"{folder}/sets")
 
@@ -207,19 +207,12 @@ def _candidates(met: DataFrame, members: DataFrame, sets: DataFrame) -> DataFram
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of set keys whose similarity is high enough, checked on the whole sets."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for a, b in zip(batch.column("a_grams"), batch.column("b_grams"), strict=True):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                good.append(100 * both >= PERCENT * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("grams").alias(f"{side}_grams")), side)
-    return pairs.mapInArrow(check, "a binary, b binary")
+    both, sizes = F.size(F.array_intersect("a_grams", "b_grams")), F.size("a_grams") + F.size("b_grams")
+    # The same as 100 * both >= PERCENT * (sizes - both), with the sets compared once.
+    return pairs.where(both * (100 + PERCENT) >= sizes * PERCENT).select("a", "b")
 
 
 def _reachable() -> Column:

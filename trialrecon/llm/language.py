@@ -122,18 +122,21 @@ def train(texts: pa.Array, labels: list[str], seed: int = 0) -> Model:
     return model
 
 
-def sample(documents: DataFrame, size: int = SAMPLE) -> pa.Table:
-    """About ``size`` whole rows of ``documents``, chosen by the hash of their id; twice as many at most."""
-    count = documents.count()
-    # The hash is one of 2**64 numbers from -2**63 on, so the share is above nothing for any count.
-    last = -(2**63) + 2**64 * min(size, count) // max(count, 1) - 1
-    chosen = documents.where(F.xxhash64("doc_id") <= max(last, -(2**63)))
-    return chosen.limit(2 * size).toArrow()
+def sample(documents: DataFrame, size: int = SAMPLE, by: str | None = None) -> pa.Table:
+    """About ``size`` whole rows of ``documents``, chosen by the hash of their id; twice as many at most.
+
+    With a column ``by``, each of its values gives as many rows, or all that it has, so rare ones are learnt too.
+    """
+    documents = documents.withColumn("part", F.col(by) if by else F.lit("all"))
+    counts = documents.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+    each = max(1, size // max(1, counts.count())) if by else size
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53)
+    return documents.join(counts, "part").where(place * F.col("rows") < each).drop("part", "rows").limit(2 * size).toArrow()
 
 
 def learn_languages(documents: DataFrame) -> Model:
     """A model from a bounded sample of ``documents`` (doc_id, text, lang); rows without text or language are left out."""
-    table = sample(documents.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL"))
+    table = sample(documents.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL"), by="lang")
     return train(table.column("text").combine_chunks(), table.column("lang").to_pylist())
 
 
