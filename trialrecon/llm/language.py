@@ -129,7 +129,10 @@ def sample(documents: DataFrame, size: int = SAMPLE, by: str | None = None) -> p
     """
     documents = documents.withColumn("part", F.col(by) if by else F.lit("all"))
     counts = documents.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
-    each = max(1, size // max(1, counts.count())) if by else size
+    parts = counts.count()
+    each = max(1, size // max(1, parts))
+    # With so few rows that their size is known, the counts go to the texts, not the texts across the network.
+    counts = F.broadcast(counts) if parts <= size else counts
     place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53)
     return documents.join(counts, "part").where(place * F.col("rows") < each).drop("part", "rows").limit(2 * size).toArrow()
 
