@@ -61,17 +61,52 @@ def matched_rows(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     return tasks.select(*TASK_DETAIL).join(obs, F.col("task") == F.col("program"), "inner")
 
 
+def hot_programs(tasks: DataFrame, observations: DataFrame, shares: int) -> DataFrame:
+    """Programmes with more than one of ``shares`` equal parts of all matched rows, and how many parts each fills.
+
+    Fewer than ``shares`` programmes can do so, at any size of the input. Runs
+    the counts at once: both sides are aggregated by programme, then joined.
+    """
+    planned = tasks.groupBy(F.col("task").alias("program")).agg(F.count(F.lit(1)).alias("n_tasks"))
+    observed = observations.groupBy("program").agg(F.count(F.lit(1)).alias("n_obs"))
+    matched = planned.join(observed, "program").select("program", "n_obs", (F.col("n_tasks") * F.col("n_obs")).alias("n_rows"))
+    total = matched.agg(F.sum("n_rows")).first()[0] or 0
+    parts = F.least(F.ceil(F.col("n_rows") * shares / F.lit(float(total or 1))), F.col("n_obs"))
+    return matched.where(F.col("n_rows") * shares > total).select("program", parts.cast("int").alias("parts"))
+
+
+def spread_matched_rows(tasks: DataFrame, observations: DataFrame, shares: int | None = None) -> DataFrame:
+    """The rows of :func:`matched_rows`, with every hot programme dealt over many tasks.
+
+    A hot programme's observations are split into parts by their order key (so a
+    task that is run again gets the same rows), and its task rows are copied to
+    each part. ``shares`` is the number of shuffle partitions unless given. Reads
+    both sides twice: meant for stored rows.
+    """
+    shares = shares or int(tasks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At most ``shares`` short rows, so they fit every executor.
+    hot = F.broadcast(hot_programs(tasks, observations, shares).withColumnRenamed("program", "_hot"))
+    parts = F.coalesce(F.col("parts"), F.lit(1))
+    left = tasks.select(*TASK_DETAIL).join(hot, F.col("task") == F.col("_hot"), "left")
+    left = left.select(*TASK_DETAIL, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    right = observations.select(*_obs_detail()).join(hot, F.col("program") == F.col("_hot"), "left")
+    right = right.withColumn("_at", F.pmod(F.xxhash64("obs_file_id", "obs_row_no", "obs_prog_pos"), parts).cast("int"))
+    matched = left.join(right, (F.col("task") == F.col("program")) & (F.col("_part") == F.col("_at")))
+    return matched.drop("_hot", "parts", "_part", "_at")
+
+
 def merged_detail(
-    tasks: DataFrame, observations: DataFrame, programs: DataFrame | None = None
+    tasks: DataFrame, observations: DataFrame, programs: DataFrame | None = None, matched: DataFrame | None = None
 ) -> DataFrame:
     """Tasks left-joined to observations on programme name, many to many.
 
     Built as the inner match plus the tasks with no match (an anti join on the
     distinct observation programmes), which equals the left join row for
     row: unmatched tasks carry null observation columns. ``programs`` may
-    give the observed programme names precomputed (a ``program`` column).
+    give the observed programme names precomputed (a ``program`` column), and
+    ``matched`` the inner match (see :func:`spread_matched_rows`).
     """
-    matched = matched_rows(tasks, observations)
+    matched = matched_rows(tasks, observations) if matched is None else matched
     source = observations if programs is None else programs
     keys = source.select(F.col("program").alias("_key")).where(F.col("_key").isNotNull()).distinct()
     unmatched = tasks.select(*TASK_DETAIL).join(keys, F.col("task") == F.col("_key"), "left_anti")

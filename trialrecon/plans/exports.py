@@ -212,7 +212,8 @@ def write_results(
     conflicts = reconcile.conflict_rows(tasks, observations)
     conflicts = save("conflicts", conflicts.orderBy(F.col("origin") != TASKS_ORIGIN, "file_id", "row_no", "side_pos"))
     save("conflict_status", reconcile.conflict_status(conflicts))
-    joined = save("joined", reconcile.merged_detail(tasks, observations).withColumn("tags", F.col("team")))
+    matched = reconcile.spread_matched_rows(tasks, observations)
+    joined = save("joined", reconcile.merged_detail(tasks, observations, matched=matched).withColumn("tags", F.col("team")))
     save("merged", column_map.apply(joined.orderBy(*DETAIL_ORDER)))
     paths["team_detail"], finished = resumed_path(spark, out_dir, "team_detail")
     if not finished:
