@@ -6,6 +6,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from trialrecon.operators.fill import fill_down
 from trialrecon.operators.normalize import normalize_observations
@@ -79,3 +80,17 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many and few_conflicts == many_conflicts
+
+
+def test_one_large_file_is_filled_by_several_tasks(spark):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows = spark.range(600_000).selectExpr("1L AS file_id", "id AS row_no", "IF(id % 200000 = 0, string(id), null) AS v")
+        filled = fill_down(rows, ["v"], ["file_id"], ["row_no"])
+        tasks = filled.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.expr("count_if(v = string(row_no div 200000 * 200000))").alias("right")).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(t.right for t in tasks) == 600_000
+    assert max(t.n for t in tasks) < 450_000

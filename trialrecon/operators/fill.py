@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 BLOCK = "_fill_block"
 
 # Rows per fill block: large enough that ordinary files fill in one block,
-# small enough that one task never sorts an unbounded group.
-DEFAULT_BLOCK_ROWS = 1 << 20
+# small enough that the blocks which meet in one task stay small too.
+DEFAULT_BLOCK_ROWS = 1 << 17
 
 
 def add_fill_block(df: DataFrame, row_col: str, block_rows: int) -> DataFrame:
