@@ -47,6 +47,14 @@ def test_target_reached_when_the_mean_of_peaks_gets_there(spark):
     }
 
 
+def test_curve_comes_once_for_each_target_and_for_no_other_programme(spark):
+    """Targets join the days of a programme, so its moments never have to meet in one task."""
+    seen = observed(spark, ("pump", "1", "m", 8.0, day(1)), ("pump", "2", "m", 2.0, day(2)), ("seal", "1", "m", 5.0, day(1)))
+    targets = spark.createDataFrame([("pump", 5.0), ("pump", 7.0), ("belt", 1.0)], "program string, target_hours double")
+    found = sorted((r.program, r.target_hours, r["at"], r.units, float(r.hours_sum)) for r in trials.mean_peak_curve(seen, targets).collect())
+    assert found == [("pump", t, *rest) for t in (5.0, 7.0) for rest in ((day(1), 1, 8.0), (day(2), 2, 10.0))]
+
+
 def test_share_without_defects_counts_running_tractors(spark):
     ends = [("1", 50.0, 10.0), ("1", 90.0, 30.0), ("2", 20.0, None), ("3", 40.0, 30.0), ("4", 99.0, None), ("5", None, None)]
     seen = observed(spark, *[(" p", unit, "m", hours, None, defect) for unit, hours, defect in ends * 2])

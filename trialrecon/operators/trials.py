@@ -15,16 +15,18 @@ from trialrecon.operators.metrics import first_notes
 EXACT_HOURS = "decimal(28,6)"
 
 
-def mean_peak_curve(observations: DataFrame) -> DataFrame:
-    """Per programme and moment: the tractors counted by then, and the sum of their peak hours so far.
+def mean_peak_curve(observations: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per programme, target and moment: the tractors counted by then, and the sum of their peak hours so far.
 
-    Columns ``program, at, units, hours_sum``. A tractor counts from its first row
+    ``targets`` holds distinct ``program, target_hours``; other programmes are left out.
+    Columns ``program, target_hours, at, units, hours_sum``. A tractor counts from its first row
     with hours and a timestamp; a programme whose tractors have none keeps one row
     with a null ``at``. Rows without a programme or a tractor are left out.
 
     Each reading is turned into what it adds to the sum and to the count. These are
     totalled day by day first and then within each day, so the running totals of a
-    programme with a large share of all rows are spread over many tasks.
+    programme with a large share of all rows are spread over many tasks. The targets
+    join the days, of which a programme has few, and not its moments.
     """
     rows = observations.where(F.col("program").isNotNull() & F.col("unit_id").isNotNull())
     valid = F.col("hours").isNotNull() & F.col("reported_at").isNotNull()
@@ -50,14 +52,15 @@ def mean_peak_curve(observations: DataFrame) -> DataFrame:
         "day",
         F.coalesce(F.sum("day_units").over(earlier), F.lit(0)).alias("units_before"),
         F.coalesce(F.sum("day_rise").over(earlier), F.lit(0)).alias("hours_before"),
-    )
+    ).join(targets, "program")
     same_day = F.col("moment.program").eqNullSafe(F.col("carried.program")) & F.col("moment.day").eqNullSafe(F.col("carried.day"))
-    upto = Window.partitionBy("moment.program", "moment.day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.partitionBy("moment.program", "moment.day", "target_hours").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     return (
         moments.alias("moment")
         .join(carried.alias("carried"), same_day)
         .select(
             "moment.program",
+            "target_hours",
             "at",
             (F.col("units_before") + F.sum("new_units").over(upto)).alias("units"),
             (F.col("hours_before") + F.sum("rise").over(upto)).alias("hours_sum"),
@@ -76,9 +79,7 @@ def trial_completion(tasks: DataFrame, observations: DataFrame) -> DataFrame:
     reached = F.try_divide(F.col("hours_sum").cast("double"), F.col("units").cast("double")) >= F.col("target_hours")
     # Teams share programmes and targets, so each pair is looked up once.
     first = (
-        targets.select("program", "target_hours")
-        .distinct()
-        .join(mean_peak_curve(observations), "program")
+        mean_peak_curve(observations, targets.select("program", "target_hours").distinct())
         .groupBy("program", "target_hours")
         .agg(F.min(F.when(reached, F.struct("at", "units"))).alias("first"))
     )
