@@ -657,7 +657,7 @@ steps AS (
     JOIN ends e ON e.program = d.program AND e.hours >= d.hours
     GROUP BY ALL
 )
-SELECT s.program, s.hours, s.at_risk, s.defects, product(1 - t.defects / t.at_risk) AS defect_free_share
+SELECT s.program, s.hours, s.at_risk, s.defects, product(1 - t.defects / t.at_risk ORDER BY t.hours) AS defect_free_share
 FROM steps s JOIN steps t ON t.program = s.program AND t.hours <= s.hours
 GROUP BY ALL"""
 )
