@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trialrecon.plans import exports, jobs, workbooks
 from trialrecon.plans import reference_sql as sql
-from trialrecon.sources import tables
+from trialrecon.sources import tables, workbook
 from trialrecon.spec import ColumnMap
 
 from support import duckdb_run, row_bag, tables_dir
@@ -104,6 +105,21 @@ def test_workbook_ingest_writes_typed_tables_and_quarantine(spark, tmp_path):
     assert obs.where(F.col("unit_id").endswith(".0")).count() == 0
 
 
+def test_workbook_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    """The typed tables do not wait for each other: all three are begun before any is finished."""
+    begun = threading.Barrier(3, timeout=30)
+    rows_of_kind = workbook.rows_of_kind
+
+    def begin(*args, **kwargs):
+        begun.wait()
+        return rows_of_kind(*args, **kwargs)
+
+    monkeypatch.setattr(workbook, "rows_of_kind", begin)
+    audit = workbooks.workbook_folder_ingest(spark, tables_dir("sf0.001"), str(tmp_path / "ingest"))
+    assert audit.count() > 0
+    assert sorted(os.listdir(tmp_path / "ingest" / "typed")) == ["format", "observations", "tasks"]
+
+
 def test_merge_bundle_writes_every_table(spark, tmp_path):
     folder = tables_dir("sf0.001")
     out = str(tmp_path / "bundle")
