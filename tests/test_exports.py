@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from trialrecon.plans import exports, jobs, workbooks
 from trialrecon.plans import reference_sql as sql
 from trialrecon.sources import tables, workbook
-from trialrecon.spec import ColumnMap
+from trialrecon.spec import ZIP_MAGIC, ColumnMap
+from trialrecon.streaming.workbooks import CELLS_SCHEMA, MERGES_SCHEMA
 
 from support import duckdb_run, row_bag, tables_dir
 
@@ -106,7 +107,7 @@ def test_workbook_ingest_writes_typed_tables_and_quarantine(spark, tmp_path):
 
 
 def test_workbook_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
-    """The typed tables do not wait for each other: all three are begun before any is finished."""
+    """The typed tables do not wait for each other: all three are begun before any is finished. The workbook is made up."""
     begun = threading.Barrier(3, timeout=30)
     rows_of_kind = workbook.rows_of_kind
 
@@ -115,9 +116,15 @@ def test_workbook_tables_are_written_side_by_side(spark, tmp_path, monkeypatch):
         return rows_of_kind(*args, **kwargs)
 
     monkeypatch.setattr(workbook, "rows_of_kind", begin)
-    audit = workbooks.workbook_folder_ingest(spark, tables_dir("sf0.001"), str(tmp_path / "ingest"))
-    assert audit.count() > 0
-    assert sorted(os.listdir(tmp_path / "ingest" / "typed")) == ["format", "observations", "tasks"]
+    files = spark.createDataFrame([(1, "plan.xlsx", "tasks", ZIP_MAGIC)], "file_id long, file_name string, kind string, magic string")
+    cells = spark.createDataFrame([(1, 1, 1, 1, "title", "s"), (1, 1, 2, 1, "New pump", "s")], CELLS_SCHEMA)
+    required = spark.createDataFrame([("tasks", "title")], "kind string, header string")
+    out = str(tmp_path / "ingest")
+    audit = workbooks.ingest_workbooks(spark, files, cells, spark.createDataFrame([], MERGES_SCHEMA), required, out)
+    assert [(r.passed, r.data_rows) for r in audit.collect()] == [(True, 1)]
+    typed = {kind: spark.read.parquet(os.path.join(out, "typed", kind)) for kind in ("tasks", "observations", "format")}
+    assert {kind: rows.count() for kind, rows in typed.items()} == {"tasks": 1, "observations": 0, "format": 0}
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 0
 
 
 def test_merge_bundle_writes_every_table(spark, tmp_path):
